@@ -1,11 +1,313 @@
 """SQL statements of job results, used by the tests as an independent check.
 
-Each statement runs in DuckDB over views named after the feed's tables and
-states what the job of the same name returns.
+Each statement is DuckDB SQL over views named after the feed's tables
+(rating_messages, rating_snapshot, rating_lines, consumer_offsets) and
+states what the job of the same name returns. Jobs whose result is an
+estimate or a random sample have no statement; their tests check bounds.
 """
 
 from __future__ import annotations
 
+# Shared pieces. A value's fields after trailing commas are dropped; a field
+# is an integer when it is a sign and ASCII digits that fit in 32 bits.
+_FIELDS = "string_split(regexp_replace(value, ',+$', ''), ',')"
+
+
+def _int_ok(i: int) -> str:
+    return f"coalesce(regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL, false)"
+
+
+_REASON = (
+    "CASE WHEN f IS NULL OR len(f) < 4 THEN 'too_few_fields' "
+    f"WHEN NOT {_int_ok(2)} THEN 'bad_season' "
+    f"WHEN NOT {_int_ok(3)} THEN 'bad_episode' "
+    f"WHEN NOT {_int_ok(4)} THEN 'bad_rating' END"
+)
+_UTC_DAY = "(DATE '1970-01-01' + CAST(epoch_us(created_at) // 86400000000 AS INTEGER))"
+
+# Distinct messages, their validation, their typed records, and the keyed table.
+MESSAGE_CTES = f"""
+msgs AS (SELECT DISTINCT ON (seq) * FROM rating_messages),
+split AS (SELECT *, {_FIELDS} AS f FROM msgs),
+checked AS (SELECT *, {_REASON} AS reason FROM split),
+recs AS (
+  SELECT seq, topic, created_at, f[1] AS program, CAST(f[2] AS INTEGER) AS season,
+         CAST(f[3] AS INTEGER) AS episode, CAST(f[4] AS INTEGER) AS rating
+  FROM checked WHERE reason IS NULL
+),
+snap AS (
+  SELECT program, season, episode, rating, seq FROM rating_snapshot
+  QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1
+),
+kt AS (
+  SELECT program, season, episode, rating, seq FROM (
+    SELECT program, season, episode, rating, seq FROM snap
+    UNION ALL SELECT program, season, episode, rating, seq FROM recs)
+  QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1
+),
+totals AS (SELECT program, CAST(sum(rating) AS BIGINT) AS total FROM kt GROUP BY program),
+shares AS (
+  SELECT program, total,
+         CAST(total AS DOUBLE) * 100 / nullif((SELECT sum(total) FROM totals), 0) AS pct
+  FROM totals
+),
+labelled AS (
+  SELECT program, total, pct,
+         CASE WHEN pct IS NOT NULL THEN program || '(' || CAST(CAST(round(pct) AS BIGINT) AS VARCHAR) || '%)' END AS label
+  FROM shares
+),
+pts AS (SELECT program, episode, rating FROM kt WHERE rating IS NOT NULL)
+"""
+
+LINE_CTES = f"""
+numbered AS (SELECT *, row_number() OVER (ORDER BY file_name, line_no) - 1 AS seq FROM rating_lines),
+lsplit AS (SELECT *, {_FIELDS} AS f FROM numbered),
+lchecked AS (SELECT *, {_REASON} AS reason FROM lsplit),
+lrecs AS (
+  SELECT seq, f[1] AS program, CAST(f[2] AS INTEGER) AS season,
+         CAST(f[3] AS INTEGER) AS episode, CAST(f[4] AS INTEGER) AS rating
+  FROM lchecked WHERE reason IS NULL
+),
+lkt AS (
+  SELECT program, season, episode, rating, seq FROM lrecs
+  QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1
+),
+ltotals AS (SELECT program, CAST(sum(rating) AS BIGINT) AS total FROM lkt GROUP BY program),
+lshares AS (
+  SELECT program, total,
+         CAST(total AS DOUBLE) * 100 / nullif((SELECT sum(total) FROM ltotals), 0) AS pct
+  FROM ltotals
+)
+"""
+
+COMMIT_CTES = """
+latest_commit AS (
+  SELECT * FROM consumer_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, topic_partition ORDER BY committed_at DESC, next_offset DESC) = 1
+),
+ends AS (
+  SELECT topic, topic_partition, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset
+  FROM rating_messages GROUP BY topic, topic_partition
+)
+"""
+
+MIDPOINT_CTES = """
+dseq AS (SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS pos FROM (SELECT DISTINCT seq FROM rating_messages)),
+mid AS (SELECT seq AS m FROM dseq WHERE pos = (SELECT count(*) // 2 FROM dseq))
+"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+
+KEYED_TABLE_SQL = _with(MESSAGE_CTES) + "SELECT * FROM kt"
+LOG_ONLY_TABLE_SQL = _with(MESSAGE_CTES) + """
+SELECT program, season, episode, rating, seq FROM recs
+QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1"""
+QUARANTINE_SQL = _with(MESSAGE_CTES) + "SELECT seq, value, reason FROM checked WHERE reason IS NOT NULL"
+PROGRAM_TOTALS_SQL = _with(MESSAGE_CTES) + "SELECT * FROM totals ORDER BY program"
+LABELLED_SHARES_SQL = _with(MESSAGE_CTES) + "SELECT * FROM labelled"
+
+STATEMENTS: dict[str, str] = {
+    "ingest_message_log": KEYED_TABLE_SQL,
+    "stream_ingest_messages": KEYED_TABLE_SQL,
+    "drain_and_stop": KEYED_TABLE_SQL,
+    "recover_after_failed_batch": KEYED_TABLE_SQL,
+    "full_refresh_keyed_table": LOG_ONLY_TABLE_SQL,
+    "latest_rating_per_key": LOG_ONLY_TABLE_SQL,
+    "run_ratings_report": LABELLED_SHARES_SQL,
+    "quarantine_invalid_messages": QUARANTINE_SQL,
+    "stream_quarantine_invalid": QUARANTINE_SQL,
+    "program_totals": PROGRAM_TOTALS_SQL,
+    "stream_program_totals": PROGRAM_TOTALS_SQL,
+    "split_raw_fields": _with(MESSAGE_CTES)
+    + "SELECT seq, f[1] AS program, f[2] AS season, f[3] AS episode, f[4] AS rating FROM split WHERE len(f) >= 4",
+    "parse_typed_records": _with(MESSAGE_CTES) + "SELECT seq, program, season, episode, rating FROM recs",
+    "read_keyed_table": _with(MESSAGE_CTES) + "SELECT * FROM snap",
+    "project_episode_ratings": _with(MESSAGE_CTES) + "SELECT program, episode, rating FROM kt",
+    "program_series": _with(MESSAGE_CTES)
+    + "SELECT program, list({'episode': episode, 'rating': rating} ORDER BY episode, rating) AS points FROM pts GROUP BY program",
+    "series_points": _with(MESSAGE_CTES)
+    + "SELECT program, CAST(row_number() OVER (PARTITION BY program ORDER BY episode, rating) - 1 AS INTEGER) AS pos, episode, rating FROM pts",
+    "grand_total": _with(MESSAGE_CTES) + "SELECT CAST(coalesce(sum(rating), 0) AS BIGINT) AS grand_total FROM kt",
+    "program_shares": _with(MESSAGE_CTES) + "SELECT program, total, pct FROM shares",
+    "share_labels": _with(MESSAGE_CTES) + "SELECT program, label FROM labelled",
+    "message_count": "SELECT count(DISTINCT seq) AS messages FROM rating_messages",
+    "sorted_episode_ratings": _with(MESSAGE_CTES)
+    + "SELECT program, episode, rating FROM kt ORDER BY program NULLS FIRST, episode NULLS FIRST, rating NULLS FIRST",
+    "subscribe_topic_stream": "SELECT DISTINCT ON (seq) seq, topic, key, value FROM rating_messages",
+    "upsert_micro_batch": _with(MESSAGE_CTES) + """
+SELECT program, season, episode, rating, seq FROM (
+  SELECT program, season, episode, rating, seq FROM snap
+  UNION ALL SELECT program, season, episode, rating, seq FROM recs WHERE topic = 'ratings-backfill')
+QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1""",
+    "season_totals": _with(MESSAGE_CTES) + """
+SELECT program, season, CAST(sum(rating) AS BIGINT) AS total, count(rating) AS rated, count(*) AS episodes
+FROM kt GROUP BY program, season""",
+    "program_average_rating": _with(MESSAGE_CTES)
+    + "SELECT program, avg(rating) AS avg_rating, count(rating) AS rated FROM kt GROUP BY program",
+    "rating_histogram": _with(MESSAGE_CTES)
+    + "SELECT program, rating, count(*) AS episodes FROM kt GROUP BY program, rating",
+    "top_programs_by_total": _with(MESSAGE_CTES) + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, program) AS INTEGER) AS rank, program, total
+FROM totals WHERE total IS NOT NULL ORDER BY total DESC, program LIMIT 10""",
+    "top_episodes_per_program": _with(MESSAGE_CTES) + """
+SELECT program, CAST(rn AS INTEGER) AS rank, season, episode, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY program ORDER BY rating DESC, season, episode) AS rn
+  FROM kt WHERE rating IS NOT NULL) WHERE rn <= 3""",
+    "season_over_season_change": _with(MESSAGE_CTES) + """
+SELECT program, season, avg_rating, prev_avg, avg_rating - prev_avg AS change FROM (
+  SELECT program, season, avg_rating, lag(avg_rating) OVER (PARTITION BY program ORDER BY season) AS prev_avg
+  FROM (SELECT program, season, avg(rating) AS avg_rating FROM kt WHERE rating IS NOT NULL GROUP BY program, season))""",
+    "running_total_by_episode": _with(MESSAGE_CTES) + """
+SELECT program, CAST(row_number() OVER w - 1 AS INTEGER) AS pos, episode, rating,
+       CAST(sum(rating) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+FROM pts WINDOW w AS (PARTITION BY program ORDER BY episode, rating)""",
+    "moving_average_rating": _with(MESSAGE_CTES) + """
+SELECT program, CAST(row_number() OVER w - 1 AS INTEGER) AS pos, episode,
+       avg(rating) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM pts WINDOW w AS (PARTITION BY program ORDER BY episode, rating)""",
+    "episode_coverage_gaps": _with(MESSAGE_CTES) + """
+SELECT program, season, max_episode, present, max_episode - present AS missing FROM (
+  SELECT program, season, max(episode) AS max_episode, count(DISTINCT episode) AS present
+  FROM kt WHERE episode >= 1 GROUP BY program, season) WHERE max_episode - present > 0""",
+    "rating_history_per_key": _with(MESSAGE_CTES) + """
+SELECT program, season, episode, seq, rating,
+       CAST(row_number() OVER (PARTITION BY program, season, episode ORDER BY seq) AS INTEGER) AS version,
+       row_number() OVER (PARTITION BY program, season, episode ORDER BY seq)
+         = count(*) OVER (PARTITION BY program, season, episode) AS final
+FROM recs""",
+    "overwrite_counts": _with(MESSAGE_CTES) + """
+SELECT program, season, episode, count(*) AS versions, count(DISTINCT rating) AS distinct_ratings,
+       max_by(rating, seq) AS final_rating
+FROM recs GROUP BY program, season, episode HAVING count(*) > 1""",
+    "upsert_change_summary": _with(MESSAGE_CTES) + """
+, touched AS (SELECT DISTINCT program, season, episode FROM recs)
+SELECT action, count(*) AS keys FROM (
+  SELECT CASE WHEN s.program IS NULL THEN 'inserted'
+              WHEN t.program IS NULL THEN 'untouched'
+              WHEN k.rating IS DISTINCT FROM s.rating THEN 'updated'
+              ELSE 'unchanged' END AS action
+  FROM kt k
+  LEFT JOIN snap s USING (program, season, episode)
+  LEFT JOIN touched t USING (program, season, episode)) GROUP BY action""",
+    "changed_keys_since_snapshot": _with(MESSAGE_CTES) + """
+SELECT k.program, k.season, k.episode, s.rating AS old_rating, k.rating AS new_rating
+FROM kt k LEFT JOIN snap s USING (program, season, episode)
+WHERE s.seq IS NULL OR k.rating IS DISTINCT FROM s.rating""",
+    "table_as_of_seq": _with(MESSAGE_CTES, MIDPOINT_CTES) + """
+SELECT program, season, episode, rating, seq FROM (
+  SELECT program, season, episode, rating, seq FROM snap
+  UNION ALL SELECT program, season, episode, rating, seq FROM recs WHERE seq < (SELECT m FROM mid))
+QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1""",
+    "share_shift_after_ingest": _with(MESSAGE_CTES) + """
+, before_t AS (SELECT program, sum(rating) AS total FROM snap GROUP BY program),
+before_s AS (SELECT program, CAST(total AS DOUBLE) * 100 / nullif((SELECT sum(total) FROM before_t), 0) AS pct FROM before_t)
+SELECT coalesce(b.program, a.program) AS program, b.pct AS pct_before, a.pct AS pct_after, a.pct - b.pct AS delta
+FROM before_s b FULL OUTER JOIN shares a USING (program)""",
+    "out_of_range_ratings": _with(MESSAGE_CTES)
+    + "SELECT * FROM kt WHERE rating IS NOT NULL AND (rating < 1 OR rating > 10)",
+    "null_rating_keys": _with(MESSAGE_CTES)
+    + "SELECT program, season, episode, seq FROM kt WHERE rating IS NULL",
+    "program_name_variants": _with(MESSAGE_CTES) + """
+, per_name AS (SELECT program, count(*) AS n FROM recs GROUP BY program)
+SELECT norm, list_sort(list(program)) AS names, count(*) AS variants, CAST(sum(n) AS BIGINT) AS messages
+FROM (SELECT program, n, lower(trim(nfc_normalize(program))) AS norm FROM per_name)
+GROUP BY norm HAVING count(*) >= 2""",
+    "key_value_mismatch": _with(MESSAGE_CTES) + """
+SELECT seq, key, value FROM split
+WHERE key IS NOT NULL AND key <> value
+  AND (f IS NULL OR len(f) < 4 OR key <> f[1] || ',' || f[2] || ',' || f[3])""",
+    "producer_retry_duplicates": _with(MESSAGE_CTES) + """
+SELECT min(seq) AS first_seq, count(*) AS copies, topic, value FROM msgs
+GROUP BY topic, key, value, created_at HAVING count(*) >= 2""",
+    "replayed_message_rows": "SELECT seq, count(*) AS copies FROM rating_messages GROUP BY seq HAVING count(*) > 1",
+    "partition_offset_summary": _with(MESSAGE_CTES) + """
+SELECT topic, topic_partition, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset,
+       count(DISTINCT msg_offset) AS messages,
+       max(msg_offset) + 1 - min(msg_offset) - count(DISTINCT msg_offset) AS gaps
+FROM msgs GROUP BY topic, topic_partition""",
+    "consumer_group_lag": _with(COMMIT_CTES) + """
+SELECT c.group_id, c.topic, c.topic_partition, e.end_offset, c.next_offset AS committed,
+       e.end_offset - c.next_offset AS lag
+FROM latest_commit c JOIN ends e USING (topic, topic_partition)""",
+    "out_of_range_commits": _with(COMMIT_CTES) + """
+SELECT c.group_id, c.topic, c.topic_partition, c.next_offset AS committed,
+       coalesce(e.end_offset, 0) AS end_offset, c.committed_at
+FROM latest_commit c LEFT JOIN ends e USING (topic, topic_partition)
+WHERE c.next_offset > coalesce(e.end_offset, 0)""",
+    "latest_commit_per_partition": _with(COMMIT_CTES)
+    + "SELECT group_id, topic, topic_partition, next_offset, committed_at, metadata FROM latest_commit",
+    "resume_from_committed_offsets": _with(COMMIT_CTES) + """
+, pos AS (
+  SELECT e.topic, e.topic_partition,
+         CASE WHEN c.next_offset IS NULL OR c.next_offset > e.end_offset THEN e.first_offset ELSE c.next_offset END AS start_offset
+  FROM ends e LEFT JOIN (SELECT * FROM latest_commit WHERE group_id = 'ratings-ingest') c USING (topic, topic_partition))
+SELECT DISTINCT ON (m.seq) m.seq, m.topic, m.topic_partition, m.msg_offset
+FROM rating_messages m JOIN pos p USING (topic, topic_partition) WHERE m.msg_offset >= p.start_offset""",
+    "daily_message_volume": _with(MESSAGE_CTES) + f"""
+SELECT {_UTC_DAY} AS day, topic, count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid
+FROM checked GROUP BY ALL""",
+    "late_messages": _with(MESSAGE_CTES) + """
+, w AS (
+  SELECT *, max(created_at) OVER (PARTITION BY topic, topic_partition ORDER BY msg_offset
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM msgs)
+SELECT seq, topic, topic_partition, created_at,
+       CAST((epoch_us(seen) - epoch_us(created_at)) // 1000000 AS BIGINT) AS lateness_seconds
+FROM w WHERE epoch_us(seen) - epoch_us(created_at) > 300000000""",
+    "hot_program_load": _with(MESSAGE_CTES) + """
+SELECT program, count(*) AS messages, count(DISTINCT (season, episode)) AS keys,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM recs) AS share
+FROM recs GROUP BY program""",
+    "stream_message_counts": "SELECT topic, count(DISTINCT seq) AS messages FROM rating_messages GROUP BY topic",
+    "approx_distinct_episodes_per_program": _with(MESSAGE_CTES)
+    + "SELECT program, count(DISTINCT (season, episode)) AS est_keys FROM recs GROUP BY program",
+    "backfill_live_conflicts": _with(MESSAGE_CTES) + """
+, live AS (SELECT program, season, episode, max_by(rating, seq) AS live_rating, max(seq) AS ls
+           FROM recs WHERE topic = 'ratings' GROUP BY ALL),
+back AS (SELECT program, season, episode, max_by(rating, seq) AS backfill_rating, max(seq) AS bs
+         FROM recs WHERE topic = 'ratings-backfill' GROUP BY ALL)
+SELECT program, season, episode, live_rating, backfill_rating,
+       CASE WHEN ls > bs THEN 'ratings' ELSE 'ratings-backfill' END AS winner
+FROM live JOIN back USING (program, season, episode)
+WHERE live_rating IS DISTINCT FROM backfill_rating""",
+    "rating_corrections_by_day": _with(MESSAGE_CTES) + f"""
+, all_rows AS (
+  SELECT program, season, episode, rating, seq, CAST(NULL AS DATE) AS day FROM snap
+  UNION ALL SELECT program, season, episode, rating, seq, {_UTC_DAY} FROM recs),
+w AS (
+  SELECT *, row_number() OVER k AS rn, lag(rating) OVER k AS prev FROM all_rows
+  WINDOW k AS (PARTITION BY program, season, episode ORDER BY seq))
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE rn > 1 AND rating IS DISTINCT FROM prev) AS corrections
+FROM w WHERE day IS NOT NULL GROUP BY day""",
+    "restart_after_stop": _with(MIDPOINT_CTES) + """
+SELECT CAST(CASE WHEN seq < (SELECT m FROM mid) THEN 1 ELSE 2 END AS INTEGER) AS run, seq, value
+FROM (SELECT DISTINCT ON (seq) seq, value FROM rating_messages)""",
+    "scan_line_files": _with(LINE_CTES) + "SELECT value, seq FROM numbered",
+    "publish_line_files": _with(LINE_CTES) + """
+SELECT seq, CASE WHEN len(f) >= 4 THEN f[1] || ',' || f[2] || ',' || f[3] END AS key, value FROM lsplit""",
+    "ingest_line_files": _with(LINE_CTES) + "SELECT * FROM lkt",
+    "quarantine_invalid_lines": _with(LINE_CTES)
+    + "SELECT file_name, line_no, value, reason FROM lchecked WHERE reason IS NOT NULL",
+    "line_file_manifest": _with(LINE_CTES) + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS invalid,
+       bool_or(value = 'program,season,episode,rating') AS header,
+       count(*) FILTER (WHERE suffix(value, chr(13))) AS cr_lines
+FROM lchecked GROUP BY file_name""",
+    "duplicate_lines": """
+SELECT value, count(*) AS occurrences, min(file_name) AS first_file FROM rating_lines
+WHERE value <> '' GROUP BY value HAVING count(*) >= 2""",
+    "run_line_file_report": _with(LINE_CTES) + """
+SELECT program, total, pct,
+       CASE WHEN pct IS NOT NULL THEN program || '(' || CAST(CAST(round(pct) AS BIGINT) AS VARCHAR) || '%)' END AS label
+FROM lshares""",
+}
+
 
 def statements() -> dict[str, str]:
-    return {}
+    """Job name to DuckDB SQL of its result."""
+    return dict(STATEMENTS)
