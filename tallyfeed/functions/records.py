@@ -37,7 +37,10 @@ def _col(c: Column | str) -> Column:
 def record_fields(value: Column | str, sep: str = ",") -> Column:
     """Array of the line's fields after trailing separators are dropped."""
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(_col(value), f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(_col(value), F.lit(sep))
+    else:
+        stripped = F.regexp_replace(_col(value), f"(?:{quoted})+\\z", "")
     return F.split(stripped, quoted, -1)
 
 
@@ -51,8 +54,16 @@ def field(fields: Column, name: str) -> Column:
 
 
 def is_int_text(text: Column) -> Column:
-    """True when the text is a signed ASCII integer within 32 bits."""
-    return F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull(), F.lit(False))
+    """True when the text is a signed ASCII integer within 32 bits (``INTEGER_TEXT``).
+
+    Spark's integer cast accepts exactly that text plus surrounding
+    characters up to the space character, so a successful cast whose first
+    character is a sign or digit and whose last is a digit is the same test
+    without a regular expression.
+    """
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    shape = (first.isin("+", "-") | first.between("0", "9")) & last.between("0", "9")
+    return F.coalesce(text.try_cast("int").isNotNull() & shape, F.lit(False))
 
 
 def reject_reason(fields: Column) -> Column:

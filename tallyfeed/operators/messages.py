@@ -20,17 +20,26 @@ def distinct_messages(log: DataFrame, id_col: str = "seq") -> DataFrame:
     return log.dropDuplicates([id_col])
 
 
+def _split_once(log: DataFrame, value_col: str) -> DataFrame:
+    """Adds ``_fields``, computed once per row.
+
+    Every later check reads the fields; if ``_fields`` were a plain alias,
+    the optimizer would inline the split into each of them and the filter
+    would grow past what code generation accepts. A one-element explode is
+    a boundary the optimizer does not inline through.
+    """
+    return log.select("*", F.explode(F.array(R.record_fields(F.col(value_col)))).alias("_fields"))
+
+
 def with_fields(log: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_fields`` (split value) and ``reason`` (null when valid)."""
-    fields = R.record_fields(F.col(value_col))
-    return log.withColumn("_fields", fields).withColumn("reason", R.reject_reason(F.col("_fields")))
+    return _split_once(log, value_col).withColumn("reason", R.reject_reason(F.col("_fields")))
 
 
 def split_raw(log: DataFrame, value_col: str = "value", id_col: str = "seq") -> DataFrame:
     """id and the four raw text fields of every value with at least four fields."""
-    fields = R.record_fields(F.col(value_col))
     return (
-        log.select(id_col, fields.alias("_fields"))
+        _split_once(log.select(id_col, value_col), value_col)
         .where(R.field_count(F.col("_fields")) >= len(R.FIELD_NAMES))
         .select(id_col, *R.raw_columns(F.col("_fields")))
     )
@@ -71,5 +80,9 @@ def rejects(log: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("
 
 
 def valid_flag(value_col: str = "value") -> Column:
-    """True for a value that parses as a record."""
+    """True for a value that parses as a record.
+
+    For use inside a single aggregate or projection; to filter, use
+    ``with_fields`` so that the value is split only once.
+    """
     return R.reject_reason(R.record_fields(F.col(value_col))).isNull()
