@@ -190,7 +190,7 @@ def ordered_scan(
             d["head"] = key
         else:
             d["tail"] = key
-            d["tail_state"] = {"_n": r["_n_tail"], **{s.out: r[s.out + "_tail"] for s in specs}}
+            d["tail_state"] = {"_n": r["_n_tail"], **{s.out: _num(r[s.out + "_tail"]) for s in specs}}
             d.setdefault("head", None)
     # A partition whose one row is both head and tail reports only its tail;
     # its head key is then the same key.
@@ -248,6 +248,10 @@ def ordered_scan(
     return result.select(*out_cols, *final)
 
 
+def _num(v) -> float:
+    return float("nan") if v is None else float(v)
+
+
 def _merge(before: dict, part: dict, specs: Sequence[Scan]) -> dict:
     """State after a whole single-group partition follows ``before``."""
     out = {"_n": before["_n"] + part["_n"]}
