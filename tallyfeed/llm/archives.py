@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfeed.llm.frames import stored, utf8
+from tallyfeed.llm.frames import keyed_schema, stored, utf8
 
 ARCHIVE_BYTES = 1 << 30
 #: Ranges are joined over gaps up to the first, and not beyond the second.
@@ -68,7 +68,6 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     payload_digest (SHA-1), file, offset, length. A task that is run again writes
     new files, and the index names only those of the run that counted.
     """
-    id_type = pages.schema["page_id"].dataType.simpleString()
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digests = pages.select("page_id", F.sha1(payload).alias("_digest"), F.octet_length(payload).alias("_size"))
     best = digests.where(F.col("_size") >= least_bytes).groupBy(F.col("_digest").alias("_equal"))
@@ -104,7 +103,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
         if out is not None:
             out.close()
 
-    schema = f"page_id {id_type}, url string, payload_digest string, file string, offset long, length long"
+    schema = keyed_schema(pages, "page_id", "url string, payload_digest string, file string, offset long, length long")
     return stored(rows.mapInArrow(run, schema), "warc-index")
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfeed.llm.frames import stored, utf8
+from tallyfeed.llm.frames import keyed_schema, stored, utf8
 
 FIRST_STRIDE = 64
 GROWTH = 16
@@ -32,24 +32,23 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     doc_id of a group, one stays. A null doc_id is below all others. Other columns
     are left out.
     """
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.lower() for t in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row"),
                     batch.column("doc_id"),
+                    batch.column("row"),
                     pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
                     pa.array([len(t).to_bytes(8, "big") + t[:FIRST_STRIDE] for t in texts], pa.binary()),
                     pa.array([t[FIRST_STRIDE:] for t in texts], pa.binary()),
                 ],
-                ["row", "doc_id", "text_sha256", "digit", "rest"],
+                ["doc_id", "row", "text_sha256", "digit", "rest"],
             )
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = f"row long, doc_id {doc_type}, text_sha256 string, digit binary, rest binary"
+    schema = keyed_schema(docs, "doc_id", "row long, text_sha256 string, digit binary, rest binary")
     rows = stored(numbered.mapInArrow(digits, schema), "copies")
 
     groups = _shared(rows.select(F.lit(0).cast("long").alias("group"), "digit", "row"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm.components import connected_components
-from tallyfeed.llm.frames import in_blocks, roots, runs, stored, utf8
+from tallyfeed.llm.frames import in_blocks, keyed_schema, roots, runs, stored, utf8
 
 BITS = 64
 REFERENCES = np.random.default_rng(11).integers(0, 2**64, 48, "u8")
@@ -60,8 +60,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
             prints = np.array([fingerprint(t, words) for t in utf8(batch.column("text"))], "u8").view("i8")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)], ["doc_id", "print"])
 
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, print long")
+    return docs.select("doc_id", "text").mapInArrow(run, keyed_schema(docs, "doc_id", "print long"))
 
 
 def _distances(prints: np.ndarray, references: np.ndarray) -> np.ndarray:

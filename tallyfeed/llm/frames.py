@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyfeed.config import new_work_dir
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+def keyed_schema(df: DataFrame, key: str, rest: str) -> StructType:
+    """The column ``key`` as it is in ``df``, of whatever type, and the columns that ``rest`` declares."""
+    return StructType([StructField(key, df.schema[key].dataType), *StructType.fromDDL(rest)])
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -66,7 +70,7 @@ def in_blocks(entries: DataFrame, key: str, item: str, rows: int) -> DataFrame:
     dealt = (
         entries.join(sizes, key)
         .withColumn("block", F.pmod(F.xxhash64(item), blocks).cast("long"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)).cast("long"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)))
         .withColumn("lo", F.least("block", "_other"))
         .withColumn("hi", F.greatest("block", "_other"))
         .drop("_n", "_other")

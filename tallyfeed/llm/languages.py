@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.llm.frames import keyed_schema
+
 WORD = re.compile(r"[^\W\d_]+")
 #: First character of each script's range; a range ends where the next begins.
 SCRIPTS = {
@@ -117,7 +119,7 @@ class LanguageModel:
         if len(self.place) > self.keep:
             self.clear()
         new = sorted(words.difference(self.place))
-        if not new:
+        if not new or not self.languages:
             return
         word, counter, script, letters = letter_groups(new)
         scores = np.stack([np.bincount(word, w, len(new)) for w in self.weights[counter].T], axis=1)
@@ -153,9 +155,11 @@ class LanguageModel:
 
     def label(self, words: list[str]) -> tuple[str, float, list[tuple[str, int, int]]]:
         """The language with the most letters, its share of them, and all spans (language, first word, words)."""
+        if not self.languages:
+            return "und", 0.0, []
         at = np.fromiter(map(self.place.__getitem__, words), "i8", len(words))
         letters = self.letters[at]
-        if not self.languages or not letters.sum():
+        if not letters.sum():
             return "und", 0.0, []
         path = self.path(self.scores[at])
         share = np.bincount(path, letters, len(self.languages)) / letters.sum()
@@ -177,7 +181,6 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter), score (that language's share of the letters) and spans (lang,
     first_word, n_words). Repeated rows are labelled each; other columns are left out.
     """
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
 
@@ -195,5 +198,5 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     ["doc_id", "lang_pred", "score", "spans"],
                 )
 
-    schema = f"doc_id {doc_type}, lang_pred string, score double, spans array<struct<lang string, first_word long, n_words long>>"
+    schema = keyed_schema(docs, "doc_id", "lang_pred string, score double, spans array<struct<lang string, first_word long, n_words long>>")
     return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tallyfeed.llm.frames import utf8
+from tallyfeed.llm.frames import keyed_schema, utf8
 
 #: Phrases looked up word by word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -92,20 +92,24 @@ def _compiled(notices: tuple[tuple[str, str], ...]) -> list[Notice]:
 
 
 def notice_spans(line: bytes, notices: list[Notice]) -> list[tuple[str, int, int, int, str]]:
-    """Label, first word, number of words, errors and wording of each notice; the best of those that overlap."""
-    found = []
-    for notice in notices:
-        best: list[tuple[int, int, int]] = []
-        for start, end, errors in sorted(notice.spans(line), key=lambda s: (s[2], s[0])):
-            if all(end <= a + 1 or b <= start + 1 for a, b, _ in best):
-                best.append((start, end, errors))
-        for start, end, errors in best:
-            text = line[start:end].strip()
-            # A match may begin within a word, which is then its first word.
-            before = line.count(b" ", 0, start + (line[start : start + 1] == b" "))
-            first = max(0, before - 1)
-            found.append((notice.label, first, text.count(b" ") + 1, errors, text.decode(errors="replace")))
-    return sorted(found, key=lambda s: (s[1], s[0]))
+    """Label, first word, number of words, errors and wording of each notice.
+
+    Where notices overlap, the one with the most letters in agreement stands: a
+    longer notice hides a shorter one within it, and a wording without errors
+    hides its misspelt neighbours.
+    """
+    found = [(end - start - 5 * errors, start, end, errors, notice.label) for notice in notices for start, end, errors in notice.spans(line)]
+    taken: list[tuple[int, int]] = []
+    out = []
+    for _, start, end, errors, label in sorted(found, key=lambda f: (-f[0], *f[1:])):
+        if any(start + 1 < b and a + 1 < end for a, b in taken):
+            continue
+        taken.append((start, end))
+        text = line[start:end].strip()
+        # A match may begin within a word, which is then its first word.
+        before = line.count(b" ", 0, start + (line[start : start + 1] == b" "))
+        out.append((label, max(0, before - 1), text.count(b" ") + 1, errors, text.decode(errors="replace")))
+    return sorted(out, key=lambda s: (s[1], s[0]))
 
 
 def find_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES) -> DataFrame:
@@ -117,7 +121,6 @@ def find_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices:
     text counts as empty and has neither. Repeated rows are searched each; other
     columns are left out.
     """
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
     exact = [(f" {p} ".encode(), label) for p, label in phrases.items()]
     fuzzy = tuple(notices.items())
     place = pa.struct([("label", pa.string()), ("word", pa.int64())])
@@ -138,8 +141,9 @@ def find_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices:
                 ["doc_id", "n_words", "places", "notices"],
             )
 
-    schema = (
-        f"doc_id {doc_type}, n_words long, places array<struct<label string, word long>>, "
-        "notices array<struct<label string, first_word long, n_words long, errors long, wording string>>"
+    schema = keyed_schema(
+        docs, "doc_id",
+        "n_words long, places array<struct<label string, word long>>, "
+        "notices array<struct<label string, first_word long, n_words long, errors long, wording string>>",
     )
     return docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -15,8 +15,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
-from tallyfeed.llm.frames import utf8
+from tallyfeed.llm.frames import keyed_schema, utf8
 from tallyfeed.llm.subwords import piece_ids
 
 #: A piece: document id, its tokens before the piece, the piece's ids, the document's tokens.
@@ -76,7 +77,8 @@ def pack_documents(
     they occur. Other columns are left out; an empty table gives no rows.
     """
     source = docs.select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    schema = keyed_schema(docs, "doc_id", "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, end = piece_ids(tokenizer_dir), end_id.to_bytes(WIDTH, "little")
@@ -99,11 +101,9 @@ def pack_documents(
         if rows:
             yield _batch(rows)
 
-    doc_type = pa.int64() if docs.schema["doc_id"].dataType.simpleString() == "bigint" else None
-
     def _batch(rows: list[tuple]) -> pa.RecordBatch:
         doc, *numbers, ids = zip(*rows)
-        arrays = [pa.array(doc, doc_type), *(pa.array(x, pa.int64()) for x in numbers), pa.array(ids, pa.binary())]
+        arrays = [pa.array(doc, id_type), *(pa.array(x, pa.int64()) for x in numbers), pa.array(ids, pa.binary())]
         return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return source.mapInArrow(run, schema)

@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tallyfeed.llm.frames import keyed_schema
 from tallyfeed.llm.subwords import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -137,7 +138,6 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, budget: int
     null text counts as empty. Repeated rows are counted each; other columns are
     left out.
     """
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = prefix_counts(tokenizer_dir)
@@ -151,5 +151,5 @@ def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, budget: int
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars"],
             )
 
-    schema = f"doc_id {doc_type}, n_bytes long, n_tokens long, over_limit boolean, fit_chars long"
+    schema = keyed_schema(docs, "doc_id", "n_bytes long, n_tokens long, over_limit boolean, fit_chars long")
     return docs.select("doc_id", "text").mapInArrow(run, schema)
