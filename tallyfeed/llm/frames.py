@@ -30,6 +30,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """The stored table ``df``, to be broadcast in joins if it has at most ``rows`` rows.
+
+    Joins with a larger one shuffle, and Spark splits their large partitions.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null becomes the empty text."""
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()

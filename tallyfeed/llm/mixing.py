@@ -10,15 +10,14 @@ DataFrame operations.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.llm.frames import stored
+from tallyfeed.llm.frames import small, stored
 
-#: Ranges of keys in each source, a power of two.
-RANGE_BITS = 10
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,7 +60,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     rows = stored(docs.select("source", key.alias("key"), size.alias("size")), "mix")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
 
-    range_of = F.shiftrightunsigned("key", 64 - RANGE_BITS)
+    # As many ranges as rows in a range, so that neither grows faster than the root of the input.
+    bits = max(1, math.ceil(math.log2(max(2, rows.count())) / 2))
+    range_of = F.shiftrightunsigned("key", 64 - bits)
     ranges = rows.groupBy("source", range_of.alias("range")).agg(F.sum("size").alias("size"))
     ranges = stored(ranges, "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -86,6 +87,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     plan = plan.join(cut, same(plan, cut), "left").select(
         plan["source"].alias("_source"), "source_size", "target", "passes", "_cut", "_part"
     )
+    plan = small(stored(plan, "mix-cuts"))
 
     new = ("size", "source_size", "target", "taken", "passes")
     out = docs.select(*(c for c in docs.columns if c not in new), size.alias("size"), key.alias("_key"))
