@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.config import new_work_dir
-from tallyfeed.llm import archives, exact_copies, fingerprints, languages, mixing, notices, packing, token_counts, vector_links
+from tallyfeed.llm import archives, attention_scores, exact_copies, fingerprints, languages, mixing, notices, packing, token_counts, vector_links
 from tallyfeed.sources.tables import read_table
 
 
@@ -89,3 +89,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2, 1, repeating."""
     return mixing.mix_sources(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from six sevenths of them."""
+    docs = documents(spark, data_dir)
+    scores = attention_scores.score_texts(docs, _bucket("doc_id", 7) != 2)
+    return scores.select("doc_id", (_bucket("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -9,14 +9,22 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 WORD_TOKENIZER = "word_bpe_49k.json"
-PRINTABLE = re.compile(rb"[\x21-\x7e]+")
-#: How the tokenizer splits printable ASCII before it merges.
-PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Printable ASCII and Latin letters: characters that the tokenizer leaves as they are, once lower-cased.
+LATIN = re.compile("[\x21-\x7eß-öø-ɏ]+")
+#: How the tokenizer splits these before it merges.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ɏ]+|[0-9]|[^a-z0-9ß-öø-ɏ]+")
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in vocabularies of bytes: itself if printable, else one from 256 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    letters = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+    return [letters[b] for b in range(256)]
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -30,22 +38,27 @@ class PieceIds(dict):
     ``limit`` bounds the pieces kept, not those answered: a full cache starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 900_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
         self.limit = limit
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if PRINTABLE.fullmatch(piece) and b"<|" not in piece and piece == piece.lower():
-            ids = [t.id for part in PARTS.findall(piece) for t in self.merge(part.decode())]
+        text = piece.decode()
+        if LATIN.fullmatch(text) and "<|" not in text and text == text.lower():
+            parts = PARTS.findall(text)
+            if not text.isascii():
+                parts = [p.encode().decode("latin-1").translate(self.letters) for p in parts]
+            ids = [t.id for part in parts for t in self.merge(part)]
         else:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        out = self[piece] = np.array(ids, "<u4").tobytes()
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        out = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
     def text(self, text: bytes) -> bytes:

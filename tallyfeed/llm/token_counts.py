@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tallyfeed.llm.frames import keyed_schema
-from tallyfeed.llm.subwords import tokenizer_file
+from tallyfeed.llm.subwords import byte_letters, tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: How the tokenizer splits a text, as published with its vocabulary.
@@ -28,14 +28,6 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: itself if printable, else one from 256 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    letters = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-    return [letters[b] for b in range(256)]
-
-
 class Seams(dict):
     """Whether the tokenizer leaves two tokens as they are when they meet; -1 as the first: none before it."""
 
