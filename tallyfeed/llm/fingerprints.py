@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm.components import connected_components
-from tallyfeed.llm.frames import in_blocks, keyed_schema, roots, runs, stored, utf8
+from tallyfeed.llm.frames import in_blocks, keyed_schema, roots, runs, stored, together, utf8
 
 BITS = 64
 REFERENCES = np.random.default_rng(11).integers(0, 2**64, 48, "u8")
@@ -129,7 +129,7 @@ def linked_prints(prints: DataFrame, count: int, apart: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(own[moved]), pa.array(own[root[moved]])], ["a", "b"])
 
     dealt = prints.select("print").mapInArrow(deal, "cell long, print long")
-    blocks = in_blocks(dealt, "cell", "print", BLOCK_ROWS).select("cell", "lo", "hi", "block", "print")
+    blocks = together(in_blocks(dealt, "cell", "print", BLOCK_ROWS), "cell").select("cell", "lo", "hi", "block", "print")
     return blocks.mapInArrow(compare, "a long, b long")
 
 

@@ -71,11 +71,11 @@ def in_blocks(entries: DataFrame, key: str, item: str, rows: int) -> DataFrame:
     blocks becomes a group (``key``, ``lo``, ``hi``) of about twice ``rows``
     entries at most. So no group grows with the data, and each pair of entries
     shares exactly one group: compare all pairs where ``lo = hi``, and only those
-    of different ``block`` elsewhere. Rows come sorted by group within partitions.
+    of different ``block`` elsewhere.
     """
     sizes = entries.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / rows).cast("int")
-    dealt = (
+    return (
         entries.join(sizes, key)
         .withColumn("block", F.pmod(F.xxhash64(item), blocks).cast("long"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)))
@@ -83,8 +83,12 @@ def in_blocks(entries: DataFrame, key: str, item: str, rows: int) -> DataFrame:
         .withColumn("hi", F.greatest("block", "_other"))
         .drop("_n", "_other")
     )
+
+
+def together(blocks: DataFrame, key: str) -> DataFrame:
+    """Blocks with the rows of each group in a row."""
     group = [key, "lo", "hi"]
-    return dealt.repartition(*group).sortWithinPartitions(*group)
+    return blocks.repartition(*group).sortWithinPartitions(*group)
 
 
 def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfeed.llm.components import connected_components
-from tallyfeed.llm.frames import in_blocks, roots, runs, stored
+from tallyfeed.llm.frames import in_blocks, roots, runs, stored, together
 
 TABLES = 10
 HASHES = 3
@@ -97,18 +98,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = TABLES,
     id_type = vectors.schema["vec_id"].dataType.simpleString()
     rows = vectors.select("vec_id", F.when(F.coalesce(sound, F.lit(False)), number).alias("vector"))
     same = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    classes = stored(same.select(F.monotonically_increasing_id().alias("node"), "*"), "vectors")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, lists = batch.column("node").to_numpy(), batch.column("vector")
-            lengths = lists.value_lengths().to_numpy()
+            lengths = batch.column("vector").value_lengths().to_numpy()
             for width in np.unique(lengths):
-                at = np.flatnonzero(lengths == width)
-                keys = buckets(_unit(_matrix(lists.take(pa.array(at)))), tables, hashes).reshape(len(at), -1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), pa.array(np.repeat(nodes[at], keys.shape[1]))], ["bucket", "node"]
-                )
+                part = batch.take(pa.array(np.flatnonzero(lengths == width)))
+                keys = buckets(_unit(_matrix(part.column("vector"))), tables, hashes).reshape(len(part), -1)
+                lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype="i4") * keys.shape[1], keys.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "buckets"])
+
+    schema = StructType([*same.schema, *StructType.fromDDL("buckets array<long>")])
+    classes = stored(same.mapInArrow(place, schema).withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, ["bucket", "lo", "hi"]):
@@ -121,12 +122,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = TABLES,
             if not len(i):
                 continue
             # Pairs that meet in several buckets count in the first one only.
-            seen, place_of = np.unique(np.concatenate([i, j]), return_inverse=True)
-            keys = buckets(x[seen], tables, hashes)
-            a, b = place_of[: len(i)], place_of[len(i) :]
+            keys = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(node), tables, hashes + 1)
             bucket, own = table.column("bucket")[0].as_py(), []
             for part in range(0, len(i), 1 << 16):
-                own.append(_first_meeting(keys[a[part : part + (1 << 16)]], keys[b[part : part + (1 << 16)]]) == bucket)
+                own.append(_first_meeting(keys[i[part : part + (1 << 16)]], keys[j[part : part + (1 << 16)]]) == bucket)
             i, j = i[np.concatenate(own)], j[np.concatenate(own)]
             if not len(i):
                 continue
@@ -136,11 +135,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = TABLES,
                 [pa.array(node[at]), pa.array(node[root[at]]), pa.array(links[at].astype("i8"))], ["a", "b", "links"]
             )
 
-    entries = classes.select("node", "vector").mapInArrow(place, "bucket long, node long").distinct()
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
-    shared = entries.join(sizes, "bucket").join(classes.select("node", "vector", "copies"), "node")
-    blocks = in_blocks(shared, "bucket", "node", BLOCK_ROWS)
-    found = stored(blocks.select("bucket", "lo", "hi", "block", "node", "copies", "vector").mapInArrow(compare, "a long, b long, links long"), "vector-links")
+    entries = classes.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    dealt = in_blocks(entries, "bucket", "node", BLOCK_ROWS).join(classes.select("node", "vector", "copies", "buckets"), "node")
+    found = stored(together(dealt, "bucket").mapInArrow(compare, "a long, b long, links long"), "vector-links")
 
     groups = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
