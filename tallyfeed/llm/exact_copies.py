@@ -51,7 +51,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     schema = keyed_schema(docs, "doc_id", "row long, text_sha256 string, digit binary, rest binary")
     rows = stored(numbered.mapInArrow(digits, schema), "copies")
 
-    groups = _shared(rows.select(F.lit(0).cast("long").alias("group"), "digit", "row"))
+    groups = stored(_shared(rows.select(F.lit(0).cast("long").alias("group"), "digit", "row")), "copies-groups")
     # Only rows that share their first digit bring the rest of their text along.
     alike = rows.select("row", "digit").join(groups.drop("group"), "digit").select("row", "next")
     left = stored(alike.join(rows.select("row", "rest"), "row").select("row", F.col("next").alias("group"), "rest"), "copies-0")
@@ -65,7 +65,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         cut = going.select(
             "row", "group", F.substring("rest", 1, stride).alias("digit"), F.expr(f"substring(rest, {stride + 1})").alias("rest")
         )
-        groups = _shared(cut.select("group", "digit", "row"))
+        groups = stored(_shared(cut.select("group", "digit", "row")), f"copies-groups-{turn}")
         step = cut.join(groups, ["group", "digit"]).select("row", F.col("next").alias("group"), "rest")
         left = stored(step, f"copies-{turn}")
 
