@@ -196,6 +196,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The most frequent of the counted ``words`` (word, n), at most ``most``: all above a level of frequency."""
+    level = F.floor(F.log2("n") * 32)
+    total, lowest = 0, None
+    for found, size in sorted(words.groupBy(level).count().collect(), reverse=True):
+        total += size
+        if total > most:
+            break
+        lowest = found
+    return words.where(level >= F.lit(lowest))
+
+
 def count_subwords(words: DataFrame, tokenizer_dir: str | None = None) -> np.ndarray:
     """How often each token stands in the texts whose ``words`` (word, n) were counted. Each word is tokenized once."""
 
@@ -241,21 +253,21 @@ def learn_attention(docs: DataFrame, words: DataFrame, texts: int = 3000, tokeni
     return AttentionModel(fit(x, y, classes), classes, count_subwords(words, tokenizer_dir))
 
 
-def score_texts(docs: DataFrame, training: Column, texts: int = 3000, common: int = 400_000, tokenizer_dir: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, texts: int = 3000, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
     """Scores all ``docs`` (doc_id, text), learning from those where ``training`` is true.
 
     Returns per row doc_id, n_tokens (words and one end), n_known (those that
     training texts have), train_tokens, base_score (log10 probability by word
     counts, one added to each) and score (the attention model's log10 probability
     of the text). A null text counts as empty and has just an end. Repeated rows
-    are scored each, other columns are left out. Counts of the ``common`` most
-    frequent words are sent to all tasks; the others are joined.
+    are scored each, other columns are left out. Counts of the most frequent
+    words, ``common`` at most, are sent to all tasks; the others are joined.
     """
     learned = docs.where(training)
     counts = stored(count_words(learned), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     model = learn_attention(learned, counts, texts, tokenizer_dir)
-    most = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    most = most_frequent(counts, common).toArrow()
     logs = np.log10(most.column("n").to_numpy() + 1.0)
     context = docs.sparkSession.sparkContext
     shipped = context.broadcast((model, dict(zip(most.column("word").to_pylist(), logs.tolist()))))
