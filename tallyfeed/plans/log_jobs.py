@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfeed.config import new_work_dir
 from tallyfeed.operators import approx, history, log_audit
 from tallyfeed.operators.messages import distinct_messages, rejects, split_raw
 from tallyfeed.plans import common
@@ -15,7 +16,8 @@ def split_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of the valid messages; invalid ones are listed by quarantine_invalid_messages."""
+    """Typed records of the valid messages; invalid ones are written to a quarantine folder with their reason."""
+    rejects(common.log(spark, data_dir)).write.parquet(f"{new_work_dir(spark, 'parse')}/quarantine")
     return common.distinct_records(spark, data_dir)
 
 

@@ -46,15 +46,17 @@ def as_messages(df: DataFrame, topic: str | None = None) -> DataFrame:
 
 
 def publish(messages: DataFrame, log_root: str, files_per_topic: int | None = None) -> None:
-    """Appends messages to the log, each file sorted by ``seq``.
+    """Appends messages to the log in files that follow ``seq``, each sorted by it.
 
     The write returns only after every file is committed, which is the
-    acknowledgement of every message. ``files_per_topic`` spreads each topic
-    over that many files so that a stream can read it in several batches.
+    acknowledgement of every message. The number of files grows with the data,
+    unless ``files_per_topic`` sets it.
     """
     rows = as_messages(messages)
     if files_per_topic:
         rows = rows.repartitionByRange(files_per_topic, "topic", "seq")
+    else:
+        rows = rows.repartitionByRange("seq")
     rows.sortWithinPartitions("topic", "seq").write.mode("append").partitionBy("topic").parquet(log_root)
 
 

@@ -50,7 +50,9 @@ class KeyedStore:
     def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
             return spark.read.schema(TABLE_DDL).parquet(path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def rows(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
@@ -61,7 +63,9 @@ class KeyedStore:
             parts.append(base.select(*TABLE_COLUMNS))
         try:
             changes = spark.read.option("basePath", self.changes_path).parquet(self.changes_path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             changes = None
         if changes is not None and "batch" in changes.columns:
             if before_batch is not None:

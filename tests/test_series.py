@@ -11,7 +11,7 @@ def random_table(spark, seed=3, n=300):
     rows = []
     seen = set()
     while len(rows) < n:
-        key = (rng.choice(["big", "big", "big", "s1", "s2"]), rng.randint(1, 6), rng.randint(0, 12))
+        key = (rng.choice(["big", "big", "big", "s1", "s2"]), rng.randint(1, 6), rng.randint(0, 40))
         if key in seen:
             continue
         seen.add(key)
