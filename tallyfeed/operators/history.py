@@ -20,7 +20,7 @@ def rating_history(records: DataFrame) -> DataFrame:
     ``records`` holds one row per message (program, season, episode, rating, seq).
     """
     scanned = ordered_scan(records.select(*KEY, "rating", "seq"), ["seq"], [("count", None, "_before")], group_cols=KEY)
-    counts = records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
+    counts = scanned.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
     version = (F.col("_before") + 1).cast("int")
     return scanned.join(counts, list(KEY)).select(
         *KEY, "seq", "rating", version.alias("version"), (version == F.col("_versions")).alias("final")
@@ -49,8 +49,7 @@ def corrections_by_day(base: DataFrame, records: DataFrame) -> DataFrame:
     scanned = ordered_scan(
         rows, ["seq"], [("count", None, "_before"), ("last", "rating", "_prev")], group_cols=KEY
     )
-    prev = F.col("_prev").cast("int")
-    corrected = (F.col("_before") > 0) & ~F.col("rating").eqNullSafe(prev)
+    corrected = (F.col("_before") > 0) & ~F.col("rating").eqNullSafe(F.col("_prev"))
     return (
         scanned.where(F.col("day").isNotNull())
         .groupBy("day")
@@ -58,6 +57,26 @@ def corrections_by_day(base: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def rating_changes(before: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that add a key or change its rating when applied in ``seq`` order.
+
+    ``before`` is the keyed table as it stands, ``records`` one row per message.
+    Adds ``action`` (insert or update) and ``old_rating`` to the records' columns.
+    Records that are not newer than their key's stored row change nothing.
+    """
+    stored = before.select(*KEY, F.col("rating").alias("_stored"), F.col("seq").alias("_stored_seq"))
+    newer = records.join(stored, list(KEY), "left").where("_stored_seq IS NULL OR seq > _stored_seq")
+    scanned = ordered_scan(newer, ["seq"], [("count", None, "_before"), ("last", "rating", "_prev")], group_cols=KEY)
+    known = (F.col("_before") > 0) | F.col("_stored_seq").isNotNull()
+    old = F.when(F.col("_before") > 0, F.col("_prev")).otherwise(F.col("_stored"))
+    return (
+        scanned.withColumn("action", F.when(known, "update").otherwise("insert"))
+        .withColumn("old_rating", old)
+        .where((F.col("action") == "insert") | ~F.col("rating").eqNullSafe(F.col("old_rating")))
+        .select(*records.columns, "action", "old_rating")
+    )
+
+
 def topic_conflicts(records: DataFrame, live: str = "ratings", backfill: str = "ratings-backfill") -> DataFrame:
     """Keys whose latest live and latest backfill ratings differ, with the later topic as winner."""
     topic = F.col("topic")

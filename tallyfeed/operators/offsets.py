@@ -63,11 +63,8 @@ def resume_positions(log: DataFrame, commits: DataFrame, group_id: str) -> DataF
 
 
 def unread_messages(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start offset.
-
-    ``starts`` has one row per topic partition, so it is broadcast.
-    """
-    return messages.join(F.broadcast(starts), ["topic", "topic_partition"]).where(
+    """Messages at or after their partition's start offset; ``starts`` has one row per topic partition."""
+    return messages.join(starts, ["topic", "topic_partition"]).where(
         F.col("msg_offset") >= F.col("start_offset")
     ).select("seq", "topic", "topic_partition", "msg_offset")
 

@@ -2,11 +2,10 @@
 
 Spark's ordered window functions put every row of a window partition into
 one task, so a running count over a whole log, or over one very busy key,
-would run on one core. ``ordered_scan`` instead range-partitions the rows on
-(group, order), scans each partition with pandas inside its task, and then
-carries each partition's tail into the next partitions. Only one summary row
-per partition edge reaches the driver, so the driver's share of the work is
-bounded by the partition count, not by the data.
+would run on one core. The operators here first sort the rows into slices,
+one per range partition, and store them. Windows then run within each slice,
+and a table with one row per slice carries the end of each slice into the
+next ones. No task holds more than a slice, whatever the groups look like.
 
 All scans are exclusive: a row sees only the rows of its group that come
 strictly before it in the order.
@@ -19,83 +18,75 @@ strictly before it in the order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyfeed.config import new_work_dir
-from tallyfeed.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 HOWS = ("count", "sum", "max", "last")
 
+# monotonically_increasing_id holds the partition above this many bits and the row in it below.
+ROW_BITS = 33
+
+
+def _slices(df: DataFrame, order_cols: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` stored in order, with ``_row`` (ascending) and ``_slice`` (the range partition).
+
+    Range partitions come from a sample, so they are written once instead of
+    being drawn anew, perhaps differently, by every later step.
+    """
+    sizes = [partitions] if partitions else []
+    rows = (
+        df.repartitionByRange(*sizes, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    path = new_work_dir(df.sparkSession, "slices")
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path).withColumn("_slice", F.shiftright("_row", ROW_BITS))
+
+
+def _total(how: str, value: Column) -> Column:
+    """The aggregate over all rows of a group in a slice."""
+    if how == "count":
+        return F.count(F.lit(1))
+    if how == "sum":
+        return F.sum(value)
+    return F.max(value) if how == "max" else F.max_by(value, "_row")
 
-@dataclass(frozen=True)
-class Scan:
-    how: str
-    value: str | None
-    out: str
 
+def _joined(how: str, earlier: Column, later: Column) -> Column:
+    """The aggregate over two adjacent stretches; nulls stand for no rows."""
+    if how == "max":
+        return F.greatest(earlier, later)
+    return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
 
-def _local_scans(
-    pdf: pd.DataFrame, codes: np.ndarray, scans: Sequence[Scan], carry: dict | None
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Exclusive scans within one batch; ``carry`` continues the batch's first group."""
-    g = pd.Series(codes)
-    seen = g.groupby(codes).cumcount().to_numpy().astype(np.int64)
-    out: dict[str, np.ndarray] = {}
-    first = codes == codes[0]
-    for s in scans:
-        if s.how == "count":
-            res = seen.astype(np.float64)
-            if carry is not None:
-                res = np.where(first, res + carry["_n"], res)
-        elif s.how == "sum":
-            v = pd.to_numeric(pdf[s.value], errors="coerce").astype(np.float64).fillna(0.0)
-            res = (v.groupby(codes).cumsum() - v).to_numpy()
-            if carry is not None:
-                res = np.where(first, res + carry[s.out], res)
-        elif s.how == "max":
-            v = pd.to_numeric(pdf[s.value], errors="coerce").astype(np.float64)
-            cm = v.groupby(codes).cummax().groupby(codes).ffill()
-            res = cm.groupby(codes).shift(1).to_numpy()
-            if carry is not None and not np.isnan(carry[s.out]):
-                res = np.where(first, np.fmax(res, carry[s.out]), res)
-        else:
-            v = pd.to_numeric(pdf[s.value], errors="coerce").astype(np.float64)
-            res = v.groupby(codes).shift(1).to_numpy()
-            if carry is not None and carry["_n"] > 0:
-                res = np.where(first & (seen == 0), carry[s.out], res)
-        out[s.out] = res
-    n_before = seen.astype(np.float64)
-    if carry is not None:
-        n_before = np.where(first, n_before + carry["_n"], n_before)
-    return out, n_before
 
+def _carries(rows: DataFrame, group: Column, scans: Sequence[tuple[str, str | None, str]]) -> DataFrame:
+    """One row per slice: its first group (``_head``) and that group's aggregates over all earlier slices.
 
-def _tail_state(pdf: pd.DataFrame, scans: Sequence[Scan], res: dict, n_before: np.ndarray) -> dict:
-    """Inclusive aggregates of the last row's group, to carry into what follows."""
-    i = len(pdf) - 1
-    state = {"_n": float(n_before[i] + 1)}
-    for s in scans:
-        if s.how == "count":
-            state[s.out] = float(n_before[i] + 1)
-        elif s.how == "sum":
-            v = pd.to_numeric(pdf[s.value].iloc[[i]], errors="coerce").fillna(0.0).iloc[0]
-            state[s.out] = float(res[s.out][i] + v)
-        elif s.how == "max":
-            v = pd.to_numeric(pdf[s.value].iloc[[i]], errors="coerce").iloc[0]
-            state[s.out] = float(np.fmax(res[s.out][i], v))
-        else:
-            v = pd.to_numeric(pdf[s.value].iloc[[i]], errors="coerce").iloc[0]
-            state[s.out] = float(v) if pd.notna(v) else float("nan")
-    return state
+    ``_on`` tells whether the first group began in an earlier slice.
+    """
+    ends = rows.groupBy("_slice").agg(F.min_by(group, "_row").alias("_head"), F.max_by(group, "_row").alias("_tail"))
+    in_tail = rows.join(F.broadcast(ends), "_slice").where(group.eqNullSafe(F.col("_tail")))
+    totals = in_tail.groupBy("_slice", "_head", "_tail").agg(
+        *(_total(how, F.col(value) if value else F.lit(1)).alias(f"_t_{out}") for how, value, out in scans)
+    )
+    # One row per slice from here on, so one task orders them all.
+    order = Window.orderBy("_slice")
+    linked = totals.withColumn("_on", F.col("_head").eqNullSafe(F.lag("_tail").over(order)))
+    whole = F.col("_on") & F.col("_head").eqNullSafe(F.col("_tail"))
+    linked = linked.withColumn("_stretch", F.sum(F.when(whole, 0).otherwise(1)).over(order))
+    stretch = Window.partitionBy("_stretch").orderBy("_slice")
+    for how, _, out in scans:
+        if how != "last":
+            so_far = F.max(f"_t_{out}") if how == "max" else F.sum(f"_t_{out}")
+            linked = linked.withColumn(f"_t_{out}", so_far.over(stretch))
+    return linked.select(
+        "_slice", "_head", "_on", *(F.lag(f"_t_{out}").over(order).alias(f"_c_{out}") for _, _, out in scans)
+    )
 
 
 def ordered_scan(
@@ -107,168 +98,45 @@ def ordered_scan(
 ) -> DataFrame:
     """Adds one column per scan ``(how, value_col, out_col)``; see the module doc.
 
-    Value columns must be numeric (convert timestamps to micros first).
-    Results are doubles for ``sum``, ``max`` and ``last`` and longs for
-    ``count``; null where a row has no earlier row. Rows with equal group and
-    order values are scanned in an arbitrary order, so callers make the order
-    unique within a group. The intermediate result is written below the
-    session's work folder, which cuts the lineage.
+    Values keep their type. Rows with equal group and order values are scanned
+    in an arbitrary order, so callers make the order unique within a group.
+    The sorted rows are written below the session's work folder, which cuts the
+    lineage; ``partitions`` sets into how many slices (by default Spark's
+    number of shuffle partitions).
     """
-    spark = df.sparkSession
-    specs = [Scan(h, v, o) for h, v, o in scans]
-    for s in specs:
-        if s.how not in HOWS:
-            raise ValueError(f"unknown scan {s.how!r}")
-    keys = list(group_cols)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *keys, *order_cols).sortWithinPartitions(*keys, *order_cols)
-
-    extra = [
-        T.StructField("_pid", T.IntegerType()),
-        T.StructField("_edge", T.BooleanType()),
-        T.StructField("_n_local", T.DoubleType()),
-    ] + [T.StructField(s.out, T.DoubleType()) for s in specs]
-    schema = T.StructType(list(df.schema.fields) + extra)
-    tail_fields = [T.StructField(s.out + "_tail", T.DoubleType()) for s in specs]
-    schema = T.StructType(list(schema.fields) + [T.StructField("_n_tail", T.DoubleType())] + tail_fields)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry_key = None
-        carry = None
-        pending = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if keys:
-                codes = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-                first_key = tuple(None if pd.isna(x) else x for x in pdf.loc[0, keys])
-            else:
-                codes = np.zeros(len(pdf), dtype=np.int64)
-                first_key = ()
-            cont = carry if (carry is not None and carry_key == first_key) else None
-            res, n_before = _local_scans(pdf, codes, specs, cont)
-            out = pdf.copy()
-            out["_pid"] = np.int32(pid)
-            out["_edge"] = False
-            out["_n_local"] = n_before
-            for s in specs:
-                out[s.out] = res[s.out]
-            out["_n_tail"] = np.nan
-            for s in specs:
-                out[s.out + "_tail"] = np.nan
-            if pending is None:
-                out.loc[0, "_edge"] = True
-            else:
-                yield pending
-            last_key = tuple(None if pd.isna(x) else x for x in pdf.loc[len(pdf) - 1, keys]) if keys else ()
-            carry = _tail_state(pdf, specs, res, n_before)
-            carry_key = last_key
-            pending = out
-        if pending is not None:
-            i = len(pending) - 1
-            pending.loc[i, "_edge"] = True
-            pending.loc[i, "_n_tail"] = carry["_n"]
-            for s in specs:
-                pending.loc[i, s.out + "_tail"] = carry[s.out]
-            yield pending
-
-    path = new_work_dir(spark, "scan")
-    ranged.mapInPandas(run, schema).write.parquet(path)
-    local = spark.read.parquet(path)
-
-    edge_cols = ["_pid", "_n_tail", *(s.out + "_tail" for s in specs), *keys]
-    edges = local.where(F.col("_edge")).select(*edge_cols, F.col("_n_tail").isNull().alias("_is_head")).collect()
-    by_pid: dict[int, dict] = {}
-    for r in edges:
-        d = by_pid.setdefault(r["_pid"], {})
-        key = tuple(r[k] for k in keys)
-        if r["_n_tail"] is None:
-            d["head"] = key
-        else:
-            d["tail"] = key
-            d["tail_state"] = {"_n": r["_n_tail"], **{s.out: _num(r[s.out + "_tail"]) for s in specs}}
-            d.setdefault("head", None)
-    # A partition whose one row is both head and tail reports only its tail;
-    # its head key is then the same key.
-    carries = []
-    state_key, state = None, None
-    for pid in sorted(by_pid):
-        d = by_pid[pid]
-        head = d.get("head") if d.get("head") is not None else d["tail"]
-        if state is not None and state_key == head:
-            carries.append((pid, head, state))
-        single = head == d["tail"]
-        if single and state is not None and state_key == head:
-            state = _merge(state, d["tail_state"], specs)
-        else:
-            state = d["tail_state"]
-        state_key = d["tail"]
-
-    result = local
-    out_cols = [c for c in df.columns]
-    if carries:
-        carry_schema = T.StructType(
-            [T.StructField("_cpid", T.IntegerType())]
-            + [T.StructField("_ck_" + k, df.schema[k].dataType) for k in keys]
-            + [T.StructField("_c_n", T.DoubleType())]
-            + [T.StructField("_c_" + s.out, T.DoubleType()) for s in specs]
-        )
-        rows = [
-            (pid, *key, st["_n"], *(None if st[s.out] is None or np.isnan(st[s.out]) else st[s.out] for s in specs))
-            for pid, key, st in carries
-        ]
-        carry_df = spark.createDataFrame(rows, carry_schema)
-        cond = F.col("_pid") == F.col("_cpid")
-        for k in keys:
-            cond = cond & F.col(k).eqNullSafe(F.col("_ck_" + k))
-        # One row per partition at most, so the broadcast size is bounded.
-        joined = local.join(F.broadcast(carry_df), cond, "left")
-        hit = F.col("_cpid").isNotNull()
-        cols = []
-        for s in specs:
-            c, cv = F.col(s.out), F.col("_c_" + s.out)
-            if s.how in ("count", "sum"):
-                new = F.when(hit, F.coalesce(c, F.lit(0.0)) + F.coalesce(cv, F.lit(0.0))).otherwise(c)
-            elif s.how == "max":
-                new = F.when(hit, F.greatest(c, cv)).otherwise(c)
-            else:
-                new = F.when(hit & (F.col("_n_local") == 0), cv).otherwise(c)
-            cols.append(new.alias(s.out))
-        result = joined.select(*out_cols, *cols)
-    else:
-        result = local.select(*out_cols, *(F.col(s.out) for s in specs))
-    final = []
-    for s in specs:
-        c = F.col(s.out)
-        final.append((c.cast("long") if s.how == "count" else c).alias(s.out))
-    return result.select(*out_cols, *final)
-
-
-def _num(v) -> float:
-    return float("nan") if v is None else float(v)
-
-
-def _merge(before: dict, part: dict, specs: Sequence[Scan]) -> dict:
-    """State after a whole single-group partition follows ``before``."""
-    out = {"_n": before["_n"] + part["_n"]}
-    for s in specs:
-        a, b = before[s.out], part[s.out]
-        if s.how in ("count", "sum"):
-            out[s.out] = a + b
-        elif s.how == "max":
-            out[s.out] = float(np.fmax(a, b))
-        else:
-            out[s.out] = b
-    return out
+    for how, _, _ in scans:
+        if how not in HOWS:
+            raise ValueError(f"unknown scan {how!r}")
+    rows = _slices(df, [*group_cols, *order_cols], partitions)
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
+    in_order = Window.partitionBy("_slice", *group_cols).orderBy("_row")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_first", F.row_number().over(in_order) == 1)
+    for how, value, out in scans:
+        seen = F.lag(value).over(in_order) if how == "last" else _total(how, F.col(value) if value else F.lit(1)).over(before)
+        local = local.withColumn(out, seen)
+    joined = local.join(F.broadcast(_carries(rows, group, scans)), "_slice")
+    carried = F.col("_on") & group.eqNullSafe(F.col("_head"))
+
+    def result(how: str, out: str) -> Column:
+        here, earlier = F.col(out), F.col(f"_c_{out}")
+        if how == "last":
+            return F.when(carried & F.col("_first"), earlier).otherwise(here)
+        return _joined(how, F.when(carried, earlier), here)
+
+    return joined.select(*df.columns, *(result(how, out).alias(out) for how, _, out in scans))
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "pos", partitions: int | None = None) -> DataFrame:
-    """0-based position of each row in the global order of ``order_cols``."""
-    return ordered_scan(df, order_cols, [("count", None, out_col)], partitions=partitions)
+    """0-based position of each row in the global order of ``order_cols``.
+
+    Rows are already numbered within their slice, so one shuffle is enough.
+    """
+    rows = _slices(df, order_cols, partitions)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_slice").count().select("_slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    in_slice = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return rows.join(F.broadcast(starts), "_slice").select(*df.columns, (F.col("_start") + in_slice).alias(out_col))
 
 
 def value_at_position(df: DataFrame, col: str, k: int, partitions: int | None = None):

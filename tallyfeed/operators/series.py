@@ -36,8 +36,12 @@ def _combos(table: DataFrame) -> DataFrame:
 
 
 def _expand(combos: DataFrame) -> DataFrame:
-    """One row per point with ``i``, its 0-based index within its combo."""
-    return combos.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn(
+    """One row per point with ``i``, its 0-based index within its combo.
+
+    The combos are spread by episode first, so that a busy program's points
+    do not all come from the task that ordered them.
+    """
+    return combos.repartition(GROUP, "episode").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).withColumn(
         "pos", (F.col("start") + F.col("i")).cast("int")
     )
 

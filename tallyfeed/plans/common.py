@@ -19,8 +19,8 @@ def records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("seq",)
 
 
 def distinct_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """Valid records, one per message."""
-    return parse_records(distinct_messages(log(spark, data_dir)), keep=keep)
+    """Valid records, one per message; parsed first, so that only their columns are shuffled."""
+    return distinct_messages(parse_records(log(spark, data_dir), keep=keep))
 
 
 def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,38 @@
 """Incoming line files: one row per line, numbered in arrival order.
 
-File names sort in arrival order, so the position of a line is the number
-of lines in all earlier files plus its rank within its own file. The file
-offsets are an ordered scan over the per-file line counts (one row per
-file), and the rank within a file is a window over one file, which holds a
-few thousand lines.
+File names sort in arrival order, so a line's position is its rank by file
+name and place in the file. Files of any size are numbered in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.operators.ordered import ordered_scan
+from tallyfeed.operators.ordered import ordered_scan, positions
 
 
 def number_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no", out_col: str = "seq") -> DataFrame:
     """Adds ``seq``, the 0-based position in (file, line) order."""
-    counts = lines.groupBy(file_col).agg(F.count(F.lit(1)).alias("_lines"))
-    offsets = ordered_scan(counts, [file_col], [("sum", "_lines", "_offset")]).select(
-        file_col, F.col("_offset").cast("long").alias("_offset")
-    )
-    rank = F.row_number().over(Window.partitionBy(file_col).orderBy(line_col)) - 1
-    return (
-        lines.join(offsets, file_col)
-        .withColumn(out_col, (F.col("_offset") + rank).cast("long"))
-        .drop("_offset")
-    )
+    return positions(lines, [file_col, line_col], out_col)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Reads text files as (file_name, line_no, value) with 1-based line numbers.
 
-    Spark splits large files into blocks read by different tasks. Within a
-    block, rows keep file order, so a line's number is the running count of
-    the blocks before it in its file plus its rank within its block.
+    A line ends at a line feed, a carriage return or both together. In a folder
+    partitioned by ``file_name`` that column names the files; elsewhere their
+    paths do. Spark splits large files into blocks read by different tasks; rows
+    keep file order within a block, so blocks and rows in them order a file.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    files = spark.read.text(path)
+    name = F.col("file_name").cast("string") if "file_name" in files.columns else F.col("_metadata.file_path")
+    raw = files.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         "value",
     )
-    per_block = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    starts = ordered_scan(per_block, ["_block"], [("sum", "_n", "_start")], group_cols=["file_name"]).select(
-        "file_name", "_block", F.col("_start").cast("long").alias("_start")
-    )
-    in_block = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_id"))
-    return raw.join(starts, ["file_name", "_block"]).select(
-        "file_name", (F.col("_start") + in_block).cast("long").alias("line_no"), "value"
-    )
-
+    numbered = ordered_scan(raw, ["_path", "_block", "_id"], [("count", None, "_before")], group_cols=["file_name"])
+    return numbered.select("file_name", (F.col("_before") + 1).alias("line_no"), "value")
