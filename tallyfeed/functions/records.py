@@ -12,6 +12,8 @@ whole-stage code generation and runs the same in batch and streaming jobs.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,3 +94,26 @@ def typed_columns(fields: Column) -> list[Column]:
     cols = [field(fields, "program").alias("program")]
     cols += [field(fields, n).try_cast("int").alias(n) for n in INT_FIELDS]
     return cols
+
+
+def decimal_digits() -> tuple[str, str]:
+    """All Unicode decimal digits beyond ASCII, and the ASCII digits of the same values."""
+    digits = [c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd"]
+    return "".join(digits), "".join(str(unicodedata.decimal(c)) for c in digits)
+
+
+def repaired_fields(value: Column | str) -> Column:
+    """The line's fields after harmless damage is undone.
+
+    Tabs and semicolons become commas where there is no comma. The integer fields
+    lose outer white space, and their digits become ASCII.
+    """
+    text = _col(value)
+    fields = record_fields(F.when(F.contains(text, F.lit(",")), text).otherwise(F.translate(text, "\t;", ",,")))
+    found, ascii_digits = decimal_digits()
+
+    def tidy(field_text: Column, i: Column) -> Column:
+        trimmed = F.regexp_replace(field_text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+        return F.when(i.between(1, len(INT_FIELDS)), F.translate(trimmed, found, ascii_digits)).otherwise(field_text)
+
+    return F.transform(fields, tidy)

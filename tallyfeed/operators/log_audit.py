@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +9,6 @@ from tallyfeed.functions import records as R
 from tallyfeed.functions.calendar import utc_day
 from tallyfeed.operators.messages import valid_flag
 from tallyfeed.operators.ordered import ordered_scan
-from tallyfeed.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def key_value_mismatch(log: DataFrame) -> DataFrame:
@@ -56,11 +50,11 @@ def partition_ends(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "topic_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
 
 
-def daily_volume(messages: DataFrame) -> DataFrame:
-    """Per UTC day and topic: messages, valid and invalid. One row per seq expected."""
-    ok = valid_flag("value")
+def daily_volume(log: DataFrame) -> DataFrame:
+    """Per UTC day and topic: messages, valid and invalid; values are checked before copies are merged."""
     return (
-        messages.select(utc_day(F.col("created_at")).alias("day"), "topic", ok.alias("_ok"))
+        log.select("seq", utc_day(F.col("created_at")).alias("day"), "topic", valid_flag("value").alias("_ok"))
+        .dropDuplicates(["seq"])
         .groupBy("day", "topic")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -106,29 +100,6 @@ def program_load(records: DataFrame) -> DataFrame:
     )
 
 
-def normalize_name(names: pd.Series) -> pd.Series:
-    """Unicode NFC, white space trimmed at both ends, lower case."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
-
-def name_variants(records: DataFrame) -> DataFrame:
-    """Groups of exact program names that share one normal form.
-
-    The Python normaliser runs once per distinct name, after the messages
-    are already counted per name.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    norm = pandas_udf(normalize_name, "string")
-    per_name = records.groupBy("program").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = per_name.withColumn("norm", norm(F.col("program"))).groupBy("norm").agg(
-        F.sort_array(F.collect_list("program")).alias("names"),
-        F.count(F.lit(1)).alias("variants"),
-        F.sum("_n").alias("messages"),
-    )
-    return grouped.where(F.col("variants") >= 2)
-
-
 def file_manifest(lines: DataFrame) -> DataFrame:
     """Per incoming file: lines, valid, invalid, whether it has a header, lines ending in CR."""
     ok = valid_flag("value")

@@ -9,6 +9,8 @@ save the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def distinct_messages(log: DataFrame, id_col: str = "seq") -> DataFrame:
     return log.dropDuplicates([id_col])
 
 
-def _split_once(log: DataFrame, value_col: str) -> DataFrame:
+def _split_once(log: DataFrame, value_col: str, split: Callable[[Column], Column] = R.record_fields) -> DataFrame:
     """Adds ``_fields``, computed once per row.
 
     Every later check reads the fields; if ``_fields`` were a plain alias,
@@ -28,7 +30,7 @@ def _split_once(log: DataFrame, value_col: str) -> DataFrame:
     would grow past what code generation accepts. A one-element explode is
     a boundary the optimizer does not inline through.
     """
-    return log.select("*", F.explode(F.array(R.record_fields(F.col(value_col)))).alias("_fields"))
+    return log.select("*", F.explode(F.array(split(F.col(value_col)))).alias("_fields"))
 
 
 def with_fields(log: DataFrame, value_col: str = "value") -> DataFrame:
@@ -79,6 +81,17 @@ def rejects(log: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("
     )
 
 
+def repair(rejected: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Rejected messages with the typed fields of those that can be repaired, null for the others.
+
+    Columns: the kept ones, the value, ``repaired`` and the record's fields.
+    """
+    tried = _split_once(rejected, value_col, R.repaired_fields).withColumn("repaired", R.reject_reason(F.col("_fields")).isNull())
+    typed = tried.select(*keep, value_col, "repaired", *R.typed_columns(F.col("_fields")))
+    fields = (F.when(F.col("repaired"), F.col(name)).alias(name) for name in R.FIELD_NAMES)
+    return typed.select(*keep, value_col, "repaired", *fields)
+
+
 def valid_flag(value_col: str = "value") -> Column:
     """True for a value that parses as a record.
 

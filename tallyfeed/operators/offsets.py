@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.operators.log_audit import partition_ends
+from tallyfeed.operators.ordered import ordered_scan
 
 POSITION = ("group_id", "topic", "topic_partition")
 
@@ -69,6 +70,26 @@ def unread_messages(messages: DataFrame, starts: DataFrame) -> DataFrame:
     ).select("seq", "topic", "topic_partition", "msg_offset")
 
 
+def continue_partitions(messages: DataFrame, log: DataFrame) -> DataFrame:
+    """``messages`` of one topic with partitions and offsets that carry on from that topic's ``log``.
+
+    Equal keys share a partition; messages without one are spread by value. Offsets
+    rise by one per message in ``seq`` order. A topic that the log does not know
+    yet gets partition 0.
+    """
+    ends = partition_ends(log).select("topic_partition", "end_offset")
+    # One row with an array of the topic's partitions.
+    known = ends.agg(F.array_sort(F.collect_list("topic_partition")).alias("_known"))
+    parts = known.select(F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.array(F.lit(0))).alias("_parts"))
+    place = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.size("_parts")).cast("int")
+    placed = messages.crossJoin(F.broadcast(parts)).withColumn("topic_partition", F.get("_parts", place)).drop("_parts")
+    numbered = ordered_scan(placed, ["seq"], [("count", None, "_before")], group_cols=["topic_partition"])
+    offset = F.coalesce("end_offset", F.lit(0)) + F.col("_before")
+    return numbered.join(ends, "topic_partition", "left").select(
+        *messages.columns, "topic_partition", offset.alias("msg_offset")
+    )
+
+
 def next_positions(consumed: DataFrame, group_id: str) -> DataFrame:
     """Commits that move the group past the consumed messages of each partition."""
     return consumed.groupBy("topic", "topic_partition").agg(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfeed.functions.shares import percent, share_label
+from tallyfeed.operators.ordered import ordered_scan
+from tallyfeed.operators.series import program_series
 
 
 def program_totals(table: DataFrame) -> DataFrame:
@@ -164,3 +166,34 @@ def share_shift(before: DataFrame, after: DataFrame) -> DataFrame:
         .select("program", "pct_before", "pct_after")
         .withColumn("delta", F.col("pct_after") - F.col("pct_before"))
     )
+
+
+def ranked_shares(table: DataFrame) -> DataFrame:
+    """program, pct and rank = 1 + number of programs with a higher share; null pct, null rank.
+
+    Programs are counted per share first, and the counts are summed in order of
+    share, so that no task ranks all programs.
+    """
+    shares = program_shares(table)
+    per_share = shares.where(F.col("pct").isNotNull()).groupBy("pct").agg(F.count(F.lit(1)).alias("_n"))
+    ranks = ordered_scan(per_share.withColumn("_down", -F.col("pct")), ["_down"], [("sum", "_n", "_above")])
+    return shares.join(ranks.select("pct", "_above"), "pct", "left").select(
+        "program", "pct", (F.col("_above") + 1).cast("int").alias("rank")
+    )
+
+
+def share_rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Programs whose rank by share differs between two keyed tables, with both shares and ranks."""
+    b = ranked_shares(before).select("program", F.col("pct").alias("pct_before"), F.col("rank").alias("rank_before"))
+    a = ranked_shares(after).select("program", F.col("pct").alias("pct_after"), F.col("rank").alias("rank_after"))
+    return (
+        b.join(a, "program", "full_outer")
+        .where(~F.col("rank_before").eqNullSafe(F.col("rank_after")))
+        .select("program", "pct_before", "pct_after", "rank_before", "rank_after")
+    )
+
+
+def program_summary(table: DataFrame) -> DataFrame:
+    """program, its points in order of episode and rating, its total and its share label."""
+    shares = labelled_shares(table).select("program", "total", "label")
+    return shares.join(program_series(table), "program", "left").select("program", "points", "total", "label")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfeed.operators import keyed
 from tallyfeed.operators.messages import distinct_messages, parse_records
 from tallyfeed.sources import tables
+from tallyfeed.streaming.store import KeyedStore
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,13 @@ def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.table_rows(tables.snapshot(spark, data_dir))
 
 
+def snapshot_store(spark: SparkSession, data_dir: str, path: str) -> KeyedStore:
+    """A new store in ``path`` that begins with the stored table, which is not copied."""
+    store = KeyedStore(path)
+    store.start_from(spark, tables.table_path(data_dir, tables.SNAPSHOT))
+    return store
+
+
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with every valid message applied."""
     return keyed.keyed_table(snapshot_rows(spark, data_dir), records(spark, data_dir))

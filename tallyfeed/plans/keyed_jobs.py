@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyfeed.config import new_work_dir
 from tallyfeed.operators import keyed
-from tallyfeed.operators.messages import distinct_messages, rejects
+from tallyfeed.operators.messages import distinct_messages, rejects, repair
 from tallyfeed.operators.ordered import value_at_position
+from tallyfeed.operators.variants import merge_variants
 from tallyfeed.plans import common
 from tallyfeed.sources import tables
 from tallyfeed.sources.topic_log import BACKFILL_TOPIC
@@ -32,8 +33,7 @@ def ingest_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the table from the log alone, replacing the stored rows."""
-    store = KeyedStore(new_work_dir(spark, "refresh") + "/table")
-    store.write_base(common.snapshot_rows(spark, data_dir))
+    store = common.snapshot_store(spark, data_dir, new_work_dir(spark, "refresh") + "/table")
     store.replace(common.records(spark, data_dir))
     return store.read_base(spark)
 
@@ -43,17 +43,13 @@ def latest_rating_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.latest_by_key(common.records(spark, data_dir))
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Registers a Parquet table in the session catalog and returns it by name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
-
-
 def read_keyed_table(spark: SparkSession, data_dir: str, name: str = "rating_table") -> DataFrame:
-    """The stored table, registered under ``name``; one row per key."""
-    stored = register_table(spark, name, tables.table_path(data_dir, tables.SNAPSHOT))
-    return keyed.latest_by_key(stored)
+    """The stored table, registered under ``name`` for the session; one row per key.
+
+    The name is a temporary view, so a table of the same name in the catalog stays as it is.
+    """
+    tables.snapshot(spark, data_dir).createOrReplaceTempView(name)
+    return keyed.latest_by_key(spark.table(name))
 
 
 def upsert_micro_batch(spark: SparkSession, data_dir: str, topic: str = BACKFILL_TOPIC) -> DataFrame:
@@ -62,8 +58,7 @@ def upsert_micro_batch(spark: SparkSession, data_dir: str, topic: str = BACKFILL
     Only the batch's reduced rows are written, as a change set beside the
     stored base; the table read merges them by highest seq.
     """
-    store = KeyedStore(new_work_dir(spark, "upsert") + "/table")
-    store.write_base(common.snapshot_rows(spark, data_dir))
+    store = common.snapshot_store(spark, data_dir, new_work_dir(spark, "upsert") + "/table")
     batch = common.records(spark, data_dir, keep=("seq", "topic")).where(F.col("topic") == topic)
     store.write_changes(batch, 0)
     return store.read(spark)
@@ -85,3 +80,39 @@ def table_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:
     if m is None:
         return keyed.latest_by_key(common.snapshot_rows(spark, data_dir))
     return keyed.as_of(common.snapshot_rows(spark, data_dir), records, m)
+
+
+def compact_keyed_table(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Applies the log in ``batches`` change sets, compacts the table and returns the rows it then stores."""
+    store = common.snapshot_store(spark, data_dir, new_work_dir(spark, "compact") + "/table")
+    records = common.records(spark, data_dir)
+    for batch in range(batches):
+        store.write_changes(records.where(F.pmod("seq", F.lit(batches)) == batch), batch)
+    store.compact(spark)
+    return store.read_base(spark)
+
+
+def merge_program_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the keyed table with one name per program and returns it."""
+    store = KeyedStore(new_work_dir(spark, "merged") + "/table")
+    store.write_base(merge_variants(common.current_table(spark, data_dir)))
+    return store.read_base(spark)
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies the invalid messages that can be repaired at their place in the log and tells what became of each.
+
+    The table is written with them; those that stay invalid are all that is left in
+    the new quarantine folder.
+    """
+    root = new_work_dir(spark, "reprocess")
+    log = common.log(spark, data_dir)
+    repair(distinct_messages(rejects(log))).write.parquet(f"{root}/tried")
+    tried = spark.read.parquet(f"{root}/tried")
+    store = KeyedStore(f"{root}/table")
+    records = common.records(spark, data_dir).unionByName(tried.where("repaired").select("seq", *keyed.KEY, "rating"))
+    store.write_base(keyed.keyed_table(common.snapshot_rows(spark, data_dir), records))
+    rejects(tried.where("NOT repaired").select("seq", "value")).write.parquet(f"{root}/quarantine")
+    winners = store.read_base(spark).select("seq", F.lit(True).alias("_won"))
+    status = F.when(~F.col("repaired"), "rejected").when(F.col("_won"), "applied").otherwise("superseded")
+    return tried.join(winners, "seq", "left").select("seq", "value", status.alias("status"), *keyed.KEY, "rating")

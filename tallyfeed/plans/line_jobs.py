@@ -9,6 +9,7 @@ from tallyfeed.config import new_work_dir
 from tallyfeed.functions import records as R
 from tallyfeed.operators import keyed, log_audit
 from tallyfeed.operators.messages import parse_records, rejects
+from tallyfeed.operators.offsets import continue_partitions
 from tallyfeed.sources import tables
 from tallyfeed.sources.lines import number_lines
 from tallyfeed.sources.topic_log import LIVE_TOPIC, publish, read_log
@@ -24,20 +25,34 @@ def scan_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_lines(spark, data_dir).select("value", "seq")
 
 
-def line_messages(lines: DataFrame) -> DataFrame:
-    """Lines as topic messages keyed by their record key (null when too short)."""
+def line_messages(lines: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Numbered lines as messages of ``topic``, keyed by their record key (null when too short)."""
     fields = R.record_fields(F.col("value"))
-    return lines.select("seq", R.record_key(fields).alias("key"), "value")
+    return lines.select("seq", F.lit(topic).alias("topic"), R.record_key(fields).alias("key"), "value")
+
+
+def first_messages(lines: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Numbered lines as the first messages of a new topic with one partition."""
+    return line_messages(lines, topic).withColumns({"topic_partition": F.lit(0), "msg_offset": F.col("seq")})
 
 
 def publish_line_files(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC) -> DataFrame:
     """Publishes every line to a fresh topic log in line order and returns what the log holds."""
     log_root = new_work_dir(spark, "lines-log")
-    msgs = line_messages(numbered_lines(spark, data_dir)).withColumn("topic", F.lit(topic))
-    publish(msgs, log_root)
+    publish(first_messages(numbered_lines(spark, data_dir), topic), log_root)
     return read_log(spark, log_root, [topic]).select("seq", "key", "value")
 
 
+def append_lines_to_log(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Publishes every line behind the topic's last messages, so that consumers can resume and measure lag on them."""
+    log_root = new_work_dir(spark, "appended-log")
+    log = tables.messages(spark, data_dir)
+    next_seq = log.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
+    lines = numbered_lines(spark, data_dir).withColumn("seq", F.col("seq") + next_seq)
+    publish(continue_partitions(line_messages(lines, topic), log.where(F.col("topic") == topic)), log_root)
+    return read_log(spark, log_root, [topic]).select("seq", "topic", "topic_partition", "msg_offset", "key", "value")
+
+
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(tables.lines(spark, data_dir), keep=("file_name", "line_no"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.config import new_work_dir
-from tallyfeed.operators import approx, history, log_audit
+from tallyfeed.operators import approx, history, log_audit, variants
 from tallyfeed.operators.messages import distinct_messages, rejects, split_raw
 from tallyfeed.plans import common
 
@@ -60,7 +60,7 @@ def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_audit.daily_volume(distinct_messages(common.log(spark, data_dir)))
+    return log_audit.daily_volume(common.log(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def hot_program_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def program_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_audit.name_variants(common.distinct_records(spark, data_dir))
+    return variants.name_variants(common.distinct_records(spark, data_dir))
 
 
 def approx_distinct_episodes_per_program(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,14 @@ def out_of_range_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.out_of_range_commits(common.log(spark, data_dir), tables.offsets(spark, data_dir))
 
 
-def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group_id: str = INGEST_GROUP) -> DataFrame:
-    """Messages the group has still to read, from its committed position per partition."""
+def resume_from_committed_offsets(
+    spark: SparkSession, data_dir: str, group_id: str = INGEST_GROUP, commits: str | None = None
+) -> DataFrame:
+    """Messages the group has still to read, from its committed position per partition.
+
+    The group's new positions are appended to the Parquet table ``commits``, by
+    default a new one beside the messages read.
+    """
     log = common.log(spark, data_dir)
     starts = offsets.resume_positions(log, tables.offsets(spark, data_dir), group_id)
     unread = distinct_messages(offsets.unread_messages(log, starts))
@@ -34,5 +40,5 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group_id:
     unread.write.parquet(f"{root}/consumed")
     consumed = spark.read.parquet(f"{root}/consumed")
     # The new positions are committed only after the rows above are written.
-    offsets.next_positions(consumed, group_id).write.parquet(f"{root}/commits")
+    offsets.next_positions(consumed, group_id).write.mode("append").parquet(commits or f"{root}/commits")
     return consumed

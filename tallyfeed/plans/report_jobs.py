@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.operators import approx, keyed, reports, series
-from tallyfeed.operators.messages import distinct_messages
+from tallyfeed.operators.messages import distinct_messages, split_raw
 from tallyfeed.plans import common
 from tallyfeed.plans.keyed_jobs import ingest_message_log
 
@@ -110,21 +110,37 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.rating_quantiles(common.current_table(spark, data_dir))
 
 
+def share_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    before = keyed.latest_by_key(common.snapshot_rows(spark, data_dir))
+    return reports.share_rank_changes(before, common.current_table(spark, data_dir))
+
+
 @dataclass
 class RatingsReport:
-    """What an end-to-end run produced: the written table, the shares and the message count."""
+    """What an end-to-end run produced.
 
+    The raw text fields of the messages, the written table, each program's series and
+    share, and the number of messages.
+    """
+
+    raw: DataFrame
     table: DataFrame
+    series: DataFrame
     shares: DataFrame
     messages: int
 
 
+def report_on(messages: DataFrame, table: DataFrame) -> RatingsReport:
+    """The report on a written keyed table and the messages it was made from."""
+    count = distinct_messages(messages.select("seq")).count()
+    log.info("ingested %d messages", count)
+    raw = distinct_messages(split_raw(messages))
+    return RatingsReport(raw, table, series.program_series(table), reports.labelled_shares(table), count)
+
+
 def ratings_report(spark: SparkSession, data_dir: str) -> RatingsReport:
-    """Ingests the log into a written keyed table, then reports shares from that table."""
-    table = ingest_message_log(spark, data_dir)
-    messages = distinct_messages(common.log(spark, data_dir).select("seq")).count()
-    log.info("ingested %d messages", messages)
-    return RatingsReport(table=table, shares=reports.labelled_shares(table), messages=messages)
+    """Ingests the log into a written keyed table, then reports from that table."""
+    return report_on(common.log(spark, data_dir), ingest_message_log(spark, data_dir))
 
 
 def run_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ estimate or a random sample have no statement; their tests check bounds.
 
 from __future__ import annotations
 
+from tallyfeed.functions.records import decimal_digits
+
 # Shared pieces. A value's fields after trailing commas are dropped; a field
 # is an integer when it is a sign and ASCII digits that fit in 32 bits.
 _FIELDS = "string_split(regexp_replace(value, ',+$', ''), ',')"
@@ -101,6 +103,47 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
 
+# What each valid message found under its key: whether there was a row, and its rating.
+CHANGE_CTES = """
+applied AS (
+  SELECT seq, program, season, episode, rating, false AS is_message FROM snap
+  UNION ALL
+  SELECT r.seq, program, season, episode, r.rating, true FROM recs r LEFT JOIN snap s USING (program, season, episode)
+  WHERE s.seq IS NULL OR r.seq > s.seq),
+steps AS (
+  SELECT *, row_number() OVER k > 1 AS known, lag(rating) OVER k AS old_rating FROM applied
+  WINDOW k AS (PARTITION BY program, season, episode ORDER BY seq))
+"""
+
+# The repair of rejected values: other separators, white space and digits of other scripts.
+_DIGITS, _ASCII_DIGITS = decimal_digits()
+
+
+def _tidy(i: int) -> str:
+    trimmed = f"regexp_replace(g[{i}], '^[\\s\\v\\x{{85}}\\p{{Z}}]+|[\\s\\v\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+    return f"translate({trimmed}, '{_DIGITS}', '{_ASCII_DIGITS}')"
+
+
+REPAIR_CTES = f"""
+tried AS (
+  SELECT seq, value, string_split(regexp_replace(
+    CASE WHEN contains(value, ',') THEN value ELSE translate(value, chr(9) || ';', ',,') END, ',+$', ''), ',') AS g
+  FROM checked WHERE reason IS NOT NULL),
+tidied AS (SELECT seq, value, CASE WHEN len(g) >= 4 THEN [g[1], {_tidy(2)}, {_tidy(3)}, {_tidy(4)}] END AS f FROM tried),
+retested AS (SELECT *, {_REASON} IS NULL AS repaired FROM tidied),
+typed AS (
+  SELECT seq, value, repaired, CASE WHEN repaired THEN f[1] END AS program,
+         CASE WHEN repaired THEN CAST(f[2] AS INTEGER) END AS season,
+         CASE WHEN repaired THEN CAST(f[3] AS INTEGER) END AS episode,
+         CASE WHEN repaired THEN CAST(f[4] AS INTEGER) END AS rating
+  FROM retested),
+last_seq AS (
+  SELECT program, season, episode, max(seq) AS seq FROM (
+    SELECT program, season, episode, seq FROM kt
+    UNION ALL SELECT program, season, episode, seq FROM typed WHERE repaired)
+  GROUP BY program, season, episode)
+"""
+
 KEYED_TABLE_SQL = _with(MESSAGE_CTES) + "SELECT * FROM kt"
 LOG_ONLY_TABLE_SQL = _with(MESSAGE_CTES) + """
 SELECT program, season, episode, rating, seq FROM recs
@@ -301,6 +344,38 @@ FROM lchecked GROUP BY file_name""",
     "duplicate_lines": """
 SELECT value, count(*) AS occurrences, min(file_name) AS first_file FROM rating_lines
 WHERE value <> '' GROUP BY value HAVING count(*) >= 2""",
+    "compact_keyed_table": KEYED_TABLE_SQL,
+    "merge_program_variants": _with(MESSAGE_CTES) + """
+, named AS (SELECT *, lower(trim(nfc_normalize(program))) AS norm FROM kt),
+names AS (
+  SELECT norm, program AS name FROM named
+  QUALIFY row_number() OVER (PARTITION BY norm ORDER BY seq DESC, program) = 1)
+SELECT name AS program, season, episode, rating, seq FROM named JOIN names USING (norm)
+QUALIFY row_number() OVER (PARTITION BY norm, season, episode ORDER BY seq DESC, program) = 1""",
+    "share_rank_changes": _with(MESSAGE_CTES) + """
+, before_t AS (SELECT program, sum(rating) AS total FROM snap GROUP BY program),
+before_s AS (SELECT program, CAST(total AS DOUBLE) * 100 / nullif((SELECT sum(total) FROM before_t), 0) AS pct FROM before_t),
+before_r AS (SELECT *, CASE WHEN pct IS NOT NULL THEN CAST(rank() OVER (ORDER BY pct DESC NULLS LAST) AS INTEGER) END AS r FROM before_s),
+after_r AS (SELECT *, CASE WHEN pct IS NOT NULL THEN CAST(rank() OVER (ORDER BY pct DESC NULLS LAST) AS INTEGER) END AS r FROM shares)
+SELECT coalesce(b.program, a.program) AS program, b.pct AS pct_before, a.pct AS pct_after, b.r AS rank_before, a.r AS rank_after
+FROM before_r b FULL OUTER JOIN after_r a USING (program) WHERE b.r IS DISTINCT FROM a.r""",
+    "stream_change_feed": _with(MESSAGE_CTES, CHANGE_CTES) + """
+SELECT seq, CASE WHEN known THEN 'update' ELSE 'insert' END AS action, program, season, episode,
+       old_rating, rating AS new_rating
+FROM steps WHERE is_message AND (NOT known OR rating IS DISTINCT FROM old_rating)""",
+    "stream_late_corrections": _with(MESSAGE_CTES, CHANGE_CTES) + """
+, seen AS (
+  SELECT seq, epoch_us(created_at) AS t,
+         max(epoch_us(created_at)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM msgs)
+SELECT program, count(*) AS late_corrections FROM steps JOIN seen USING (seq)
+WHERE is_message AND known AND rating IS DISTINCT FROM old_rating
+  AND (t // 3600000000 + 1) * 3600000000 <= latest - 3600000000
+GROUP BY program""",
+    "reprocess_quarantine": _with(MESSAGE_CTES, REPAIR_CTES) + """
+SELECT t.seq, value, CASE WHEN NOT repaired THEN 'rejected' WHEN t.seq = l.seq THEN 'applied' ELSE 'superseded' END AS status,
+       program, season, episode, rating
+FROM typed t LEFT JOIN last_seq l USING (program, season, episode)""",
     "run_line_file_report": _with(LINE_CTES) + """
 SELECT program, total, pct,
        CASE WHEN pct IS NOT NULL THEN program || '(' || CAST(CAST(round(pct) AS BIGINT) AS VARCHAR) || '%)' END AS label
