@@ -5,10 +5,11 @@ its class, a token is as likely as it is frequent in all training texts. Classes
 join tokens with similar neighbours. Windows overlap, so that every token is
 scored once and, but for the first of a text, with at least 16 tokens before it.
 
-The attention layer is fitted on windows from a bounded number of training
-texts. All counts, of words and of subwords, cover every training text. Words
-are counted apart for a plain score by word frequency, which the model's score
-can be held against.
+Classes, counts and the attention layer are all learned from every window of
+every training text. The layer is fitted in rounds: each task goes on from the
+same parameters with its own texts, and their average begins the next round.
+Words are counted apart for a plain score by word frequency, which the model's
+score can be held against.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ from tallyfeed.llm.subwords import piece_ids
 
 WINDOW, STEP = 64, 48
 CLASSES = 64
+BUCKETS = 128
+#: Rounds in which the tasks go through their texts once.
+SLICES = 4
+#: Parameters are added up as whole multiples of one part in so many.
+FINENESS = 1 << 16
+VECTORS = "row long, sums binary"
 #: Numbers per token and use; one more column of the tables marks padding or sums weights.
 WIDTH = 15
 TOKENS = 49_408
@@ -58,13 +65,28 @@ def _distance() -> np.ndarray:
     return np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)[None, :]
 
 
-def token_classes(x: np.ndarray, y: np.ndarray, rounds: int = 8, buckets: int = 128) -> np.ndarray:
-    """A class for each token, by k-means over the tokens before and after it in windows."""
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``ids`` in order, and where each of ``ids`` stands among them."""
+    place = np.zeros(TOKENS + 1, "i4")
+    place[ids] = 1
+    tokens = np.flatnonzero(place)
+    place[tokens] = np.arange(len(tokens))
+    return tokens, place[ids]
+
+
+def neighbour_counts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of windows, and how often others stand before and after each, by ``BUCKETS`` of their ids."""
     before, after = x[:, WINDOW - STEP :].ravel(), y.ravel()
-    sides = np.zeros((TOKENS + 1) * 2 * buckets, "f4")
-    sides += np.bincount(after * (2 * buckets) + before % buckets, minlength=len(sides))
-    sides += np.bincount(before * (2 * buckets) + buckets + after % buckets, minlength=len(sides))
-    sides = np.sqrt(sides.reshape(TOKENS + 1, -1))
+    tokens, at = _numbered(np.concatenate([after, before]))
+    bucket = np.concatenate([before % BUCKETS, BUCKETS + after % BUCKETS])
+    sides = np.bincount(at * (2 * BUCKETS) + bucket, minlength=len(tokens) * 2 * BUCKETS)
+    return tokens, sides.reshape(-1, 2 * BUCKETS)
+
+
+def grouped(tokens: np.ndarray, counts: np.ndarray, rounds: int = 8) -> np.ndarray:
+    """A class for each token, by k-means over the ``counts`` of its neighbours."""
+    sides = np.zeros((TOKENS + 1, 2 * BUCKETS), "f4")
+    sides[tokens] = np.sqrt(counts)
     often = np.argsort(-sides.sum(axis=1), kind="stable")
     sides /= np.maximum(1e-9, np.linalg.norm(sides, axis=1, keepdims=True))
     centres = sides[often[:CLASSES]]
@@ -77,56 +99,94 @@ def token_classes(x: np.ndarray, y: np.ndarray, rounds: int = 8, buckets: int =
     return label
 
 
-def fit(x: np.ndarray, y: np.ndarray, classes: np.ndarray, epochs: int = 3, batch: int = 64, rate: float = 0.01, seed: int = 1) -> dict[str, np.ndarray]:
-    """Fits the layer on windows ``x`` with targets ``y`` by Adam."""
+def token_classes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """A class for each token, by the tokens before and after it in windows."""
+    return grouped(*neighbour_counts(x, y))
+
+
+def first_parameters(seed: int = 1) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
-    d, context = WIDTH, WINDOW - STEP
+    d = WIDTH
     shapes = {"embed": (TOKENS + 1, d), "query": (d, d), "key": (d, d), "value": (d, d), "own": (d, d), "near": (WINDOW,), "out": (d, CLASSES), "bias": (CLASSES,)}
-    p = {k: (rng.normal(size=s) * (0.3 if len(s) > 1 else 0)).astype("f4") for k, s in shapes.items()}
-    moments = {k: (np.zeros(s, "f4"), np.zeros(s, "f4")) for k, s in shapes.items()}
-    distance = _distance()
-    ahead = np.where(distance < 0, np.float32(-1e9), np.float32(0))
-    turn, total = 0, epochs * -(-len(x) // batch)
+    return {k: (rng.normal(size=s) * (0.3 if len(s) > 1 else 0)).astype("f4") for k, s in shapes.items()}
+
+
+class Fitting:
+    """Changes the parameters ``p`` in place by Adam, one batch of windows at a time.
+
+    Of the embeddings, only those of tokens in the batch are changed.
+    """
+
+    def __init__(self, p: dict[str, np.ndarray], classes: np.ndarray):
+        self.p, self.classes, self.turn = p, classes, 0
+        self.moments = {k: (np.zeros_like(a), np.zeros_like(a)) for k, a in p.items()}
+        self.distance = np.maximum(_distance(), 0)
+        self.ahead = np.where(_distance() < 0, np.float32(-1e9), np.float32(0))
+
+    def learn(self, xs: np.ndarray, ys: np.ndarray, rate: float) -> None:
+        p, d, context = self.p, WIDTH, WINDOW - STEP
+        rows = lambda a: a.reshape(-1, a.shape[-1])
+        tokens, at = _numbered(xs)
+        e = p["embed"].take(xs, 0)
+        last = np.ascontiguousarray(e[:, context:])
+        # One more column masks padding in the keys and sums the weights in the values.
+        q, k, v = (np.ones((*a.shape[:2], d + 1), "f4") for a in (last, e, e))
+        q[:, :, :d], k[:, :, :d], v[:, :, :d] = ((rows(a) @ p[n]).reshape(a.shape) for a, n in ((last, "query"), (e, "key"), (e, "value")))
+        k[:, :, d] = np.where(xs == PAD, np.float32(-1e9), np.float32(0))
+        weight = q @ k.transpose(0, 2, 1)
+        weight += p["near"][self.distance] + self.ahead
+        np.minimum(weight, 60, out=weight)
+        np.exp(weight, out=weight)
+        seen = weight @ v
+        total = seen[:, :, d:] + np.float32(1e-30)
+        seen = seen[:, :, :d] / total
+        hidden = np.maximum(seen + (rows(last) @ p["own"]).reshape(last.shape), 0)
+        guess = rows(hidden) @ p["out"]
+        guess += p["bias"]
+        np.minimum(guess, 60, out=guess)
+        np.exp(guess, out=guess)
+        real = (ys != PAD).ravel()
+        scale = real / np.float32(max(1, real.sum()))
+        guess *= (scale / (guess @ np.ones(CLASSES, "f4")))[:, None]
+        guess[np.arange(len(guess)), self.classes[ys.ravel()]] -= scale
+
+        d_mixed = (guess @ p["out"].T).reshape(hidden.shape) * (hidden > 0)
+        d_seen = np.empty_like(q)
+        # Padding sees nothing and has no slope; its total would overflow here.
+        np.divide(d_mixed, np.maximum(total, np.float32(1e-20)), out=d_seen[:, :, :d])
+        d_seen[:, :, d] = -(d_seen[:, :, :d] * seen).sum(axis=2)
+        d_v = weight.transpose(0, 2, 1) @ d_seen[:, :, :d]
+        weight *= d_seen @ v.transpose(0, 2, 1)
+        d_q, d_k = weight @ k[:, :, :d], weight.transpose(0, 2, 1) @ q[:, :, :d]
+        d_e = (rows(d_k) @ p["key"].T + rows(d_v) @ p["value"].T).reshape(e.shape)
+        d_e[:, context:] += (rows(d_q) @ p["query"].T + rows(d_mixed) @ p["own"].T).reshape(last.shape)
+        slope = {
+            "embed": np.stack([np.bincount(at.ravel(), g, len(tokens)) for g in rows(d_e).T], axis=1),
+            "query": rows(last).T @ rows(d_q), "key": rows(e).T @ rows(d_k), "value": rows(e).T @ rows(d_v), "own": rows(last).T @ rows(d_mixed),
+            "near": np.bincount(self.distance.ravel(), weight.sum(axis=0).ravel(), WINDOW),
+            "out": rows(hidden).T @ guess, "bias": guess.sum(axis=0),
+        }
+        self.turn += 1
+        step = rate * np.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn)
+        for name, g in slope.items():
+            own = tokens if name == "embed" else slice(None)
+            mean, square = (m[own] for m in self.moments[name])
+            mean = mean + 0.1 * (g - mean)
+            square = square + 0.01 * (g * g - square)
+            self.moments[name][0][own], self.moments[name][1][own] = mean, square
+            p[name][own] -= (step * mean / (np.sqrt(square) + 1e-8)).astype("f4")
+
+
+def fit(x: np.ndarray, y: np.ndarray, classes: np.ndarray, epochs: int = 3, batch: int = 64, rate: float = 0.01, seed: int = 1) -> dict[str, np.ndarray]:
+    """Fits the layer on windows ``x`` with targets ``y``."""
+    rng = np.random.default_rng(seed)
+    fitting = Fitting(first_parameters(seed), classes)
+    total = epochs * -(-len(x) // batch)
     for order in (rng.permutation(len(x)) for _ in range(epochs)):
         for at in range(0, len(x), batch):
-            turn += 1
-            xs, ys = x[order[at : at + batch]], y[order[at : at + batch]]
-            counted = (ys != PAD).astype("f4") / max(1, (ys != PAD).sum())
-            e = p["embed"][xs]
-            last = e[:, context:]
-            q, k, v = last @ p["query"], e @ p["key"], e @ p["value"]
-            weight = q @ k.transpose(0, 2, 1) + p["near"][np.maximum(distance, 0)] + ahead
-            weight[np.broadcast_to((xs == PAD)[:, None, :], weight.shape)] = -1e9
-            weight = np.exp(weight - weight.max(axis=2, keepdims=True))
-            weight /= weight.sum(axis=2, keepdims=True)
-            mixed = weight @ v + last @ p["own"]
-            hidden = np.maximum(mixed, 0)
-            guess = hidden @ p["out"] + p["bias"]
-            guess = np.exp(guess - guess.max(axis=2, keepdims=True))
-            guess /= guess.sum(axis=2, keepdims=True)
-
-            np.put_along_axis(guess, classes[ys][:, :, None], np.take_along_axis(guess, classes[ys][:, :, None], 2) - 1, 2)
-            d_guess = guess * counted[:, :, None]
-            d_mixed = (d_guess @ p["out"].T) * (mixed > 0)
-            d_weight = d_mixed @ v.transpose(0, 2, 1)
-            d_weight = weight * (d_weight - (weight * d_weight).sum(axis=2, keepdims=True))
-            d_q, d_k, d_v = d_weight @ k, d_weight.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ d_mixed
-            d_e = d_k @ p["key"].T + d_v @ p["value"].T
-            d_e[:, context:] += d_q @ p["query"].T + d_mixed @ p["own"].T
-            rows = lambda a: a.reshape(-1, a.shape[-1])
-            slope = {
-                "embed": np.stack([np.bincount(xs.ravel(), g, TOKENS + 1) for g in rows(d_e).T], axis=1),
-                "query": rows(last).T @ rows(d_q), "key": rows(e).T @ rows(d_k), "value": rows(e).T @ rows(d_v), "own": rows(last).T @ rows(d_mixed),
-                "near": np.bincount(np.maximum(distance, 0).ravel(), d_weight.sum(axis=0).ravel(), WINDOW),
-                "out": rows(hidden).T @ rows(d_guess), "bias": d_guess.sum(axis=(0, 1)),
-            }
-            step = rate * (1 - turn / (total + 1)) * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
-            for name, g in slope.items():
-                mean, square = moments[name]
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                p[name] -= (step * mean / (np.sqrt(square) + 1e-8)).astype("f4")
-    return p
+            chosen = order[at : at + batch]
+            fitting.learn(x[chosen], y[chosen], rate * (1 - (fitting.turn + 1) / (total + 1)))
+    return fitting.p
 
 
 def _bounded(table: np.ndarray, most: float) -> np.ndarray:
@@ -226,34 +286,117 @@ def count_subwords(words: DataFrame, tokenizer_dir: str | None = None) -> np.nda
     return counts
 
 
-def sample_windows(docs: DataFrame, texts: int, per_text: int = 8, tokenizer_dir: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and targets from about ``texts`` of ``docs`` (doc_id, text), up to ``per_text`` spread over each."""
+def text_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each text of ``docs``, in 16 bits each, dealt evenly to ``SLICES`` slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_ids(tokenizer_dir)
         for batch in batches:
-            for text in utf8(batch.column("text")):
-                x, y, _ = text_windows([np.frombuffer(pieces.text(text.lower()), "<u4")])
-                chosen = np.unique(np.linspace(0, len(x) - 1, per_text).round().astype(int))
-                both = np.concatenate([x[chosen], y[chosen]], axis=1).astype("<u2")
-                yield pa.RecordBatch.from_arrays([pa.array([both.tobytes()], pa.binary())], ["windows"])
+            ids = [np.frombuffer(pieces.text(t.lower()), "<u4").astype("<u2").tobytes() for t in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+
+    return docs.select("text").mapInArrow(run, "ids binary").withColumn("slice", F.monotonically_increasing_id() % SLICES)
 
-    # The order of hashed ids is a random one that any rerun repeats.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    chosen = docs.where(place < (1 << 30) * min(1.0, texts / max(1, docs.count())))
-    rows = chosen.select("doc_id", "text").mapInArrow(run, "windows binary").collect()
-    both = np.frombuffer(b"".join(sorted(bytes(r[0]) for r in rows)), "<u2").reshape(-1, WINDOW + STEP).astype("i8")
-    return both[:, :WINDOW], both[:, WINDOW:]
 
+def _windows(batches: Iterable[pa.RecordBatch], tokens: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and targets of all texts (ids), for about so many ``tokens`` at once or one longer text."""
+    held, size = [], 0
+    for ids in (i for batch in batches for i in batch.column("ids").to_pylist()):
+        held.append(np.frombuffer(ids, "<u2"))
+        size += len(held[-1]) + 1
+        if size >= tokens:
+            yield text_windows(held)[:2]
+            held, size = [], 0
+    if held:
+        yield text_windows(held)[:2]
 
-def learn_attention(docs: DataFrame, words: DataFrame, texts: int = 3000, tokenizer_dir: str | None = None) -> AttentionModel:
-    """A model of ``docs`` (doc_id, text), whose ``words`` were counted; ``texts`` bounds those the layer is fitted on."""
-    x, y = sample_windows(docs, texts, tokenizer_dir=tokenizer_dir)
-    classes = token_classes(x, y)
-    return AttentionModel(fit(x, y, classes), classes, count_subwords(words, tokenizer_dir))
 
+def _vectors(rows: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array([v.tobytes() for v in sums.astype("<i8")], pa.binary())], ["row", "sums"])
 
-def score_texts(docs: DataFrame, training: Column, texts: int = 3000, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
+
+def _added(rows: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One sum for each row number. Sums of integers are the same in any order."""
+    order = np.argsort(rows, kind="stable")
+    own, first = np.unique(rows[order], return_index=True)
+    return own, np.add.reduceat(sums[order], first, axis=0) if len(own) else sums
+
+
+def add_up(vectors: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and sums of the ``vectors`` (row, sums) that tasks gave, each of ``width`` integers."""
+    read = lambda column: np.frombuffer(b"".join(column.to_pylist()), "<i8").reshape(-1, width)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums = np.zeros(0, "i8"), np.zeros((0, width), "i8")
+        for batch in batches:
+            rows, sums = _added(np.append(rows, batch.column("row").to_numpy()), np.concatenate([sums, read(batch.column("sums"))]))
+        yield _vectors(rows, sums)
+
+    found = vectors.repartition("row").mapInArrow(run, VECTORS).toArrow()
+    return _added(found.column("row").to_numpy(), read(found.column("sums")))
+
+
+def count_neighbours(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbour counts of all ``texts`` (ids)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sums = np.zeros(0, "i8"), np.zeros((0, 2 * BUCKETS), "i8")
+        for x, y in _windows(batches):
+            more, counts = neighbour_counts(x, y)
+            rows, sums = _added(np.append(rows, more), np.concatenate([sums, counts]))
+        yield _vectors(rows, sums)
+
+    return add_up(texts.select("ids").mapInArrow(run, VECTORS), 2 * BUCKETS)
+
+
+def fit_round(texts: DataFrame, p: dict[str, np.ndarray], classes: np.ndarray, rate: float, batch: int = 64) -> dict[str, np.ndarray]:
+    """The average of the parameters that tasks reach from ``p``, each with all its ``texts`` (ids).
+
+    A task counts by its windows, and for the embedding of a token by how often it has met it.
+    """
+    others = [k for k in p if k != "embed"]
+    shipped = texts.sparkSession.sparkContext.broadcast((p, classes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, known = shipped.value
+        fitting = Fitting({k: a.copy() for k, a in start.items()}, known)
+        rng, met, windows = np.random.default_rng(1), np.zeros(TOKENS + 1, "i8"), 0
+        for x, y in _windows(batches):
+            order = rng.permutation(len(x))
+            for at in range(0, len(x), batch):
+                fitting.learn(x[order[at : at + batch]], y[order[at : at + batch]], rate)
+            met += np.bincount(x.ravel(), minlength=TOKENS + 1)
+            windows += len(x)
+        if windows:
+            rest = np.concatenate([fitting.p[k].ravel() for k in others])
+            rest = np.pad(rest, (0, -len(rest) % WIDTH)).reshape(-1, WIDTH)
+            rows = np.append(np.flatnonzero(met), TOKENS + 1 + np.arange(len(rest)))
+            weight = np.append(met[met > 0], np.full(len(rest), windows))[:, None]
+            values = np.concatenate([fitting.p["embed"][met > 0], rest]).astype("f8")
+            yield _vectors(rows, np.concatenate([np.rint(values * FINENESS).astype("i8") * weight, weight], axis=1))
+
+    rows, sums = add_up(texts.select("ids").mapInArrow(run, VECTORS), WIDTH + 1)
+    shipped.destroy()
+    if not len(rows):
+        return p
+    mean = (sums[:, :WIDTH] / sums[:, WIDTH:] / FINENESS).astype("f4")
+    out = {"embed": p["embed"].copy()}
+    out["embed"][rows[rows <= TOKENS]] = mean[rows <= TOKENS]
+    cuts = np.cumsum([p[k].size for k in others])
+    return out | {k: part.reshape(p[k].shape) for k, part in zip(others, np.split(mean[rows > TOKENS].ravel(), cuts))}
+
+
+def learn_attention(docs: DataFrame, words: DataFrame, epochs: int = 3, rate: float = 0.01, tokenizer_dir: str | None = None) -> AttentionModel:
+    """A model of all ``docs`` (text), whose ``words`` were counted; the layer goes ``epochs`` times through every text."""
+    texts = stored(text_ids(docs, tokenizer_dir), "text-ids")
+    classes = grouped(*count_neighbours(texts))
+    p, rounds = first_parameters(), epochs * SLICES
+    for turn in range(rounds):
+        p = fit_round(texts.where(F.col("slice") == turn % SLICES), p, classes, rate * (1 - turn / rounds))
+    return AttentionModel(p, classes, count_subwords(words, tokenizer_dir))
+
+
+def score_texts(docs: DataFrame, training: Column, epochs: int = 3, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
     """Scores all ``docs`` (doc_id, text), learning from those where ``training`` is true.
 
     Returns per row doc_id, n_tokens (words and one end), n_known (those that
@@ -266,7 +409,7 @@ def score_texts(docs: DataFrame, training: Column, texts: int = 3000, common: in
     learned = docs.where(training)
     counts = stored(count_words(learned), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = learn_attention(learned, counts, texts, tokenizer_dir)
+    model = learn_attention(learned, counts, epochs, tokenizer_dir=tokenizer_dir)
     most = most_frequent(counts, common).toArrow()
     logs = np.log10(most.column("n").to_numpy() + 1.0)
     context = docs.sparkSession.sparkContext

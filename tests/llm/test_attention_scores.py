@@ -65,6 +65,28 @@ def test_layer_learns_from_context():
     assert short == pytest.approx(model.score([texts[1]])[0], rel=1e-5) and long < short
 
 
+def test_every_training_text_counts(spark):
+    """The texts are made up for the test; most have no id."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["red", "green", "blue", "one", "two"], k=k % 90)) for k in range(4000)]
+    frame = spark.createDataFrame([(None if k % 3 else k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    ids = scores.text_ids(frame)
+    tokens, counts = scores.count_neighbours(ids)
+    pieces = scores.piece_ids(None)
+    x, y, _ = scores.text_windows([np.frombuffer(pieces.text(t.encode()), "<u4") for t in texts])
+    want_tokens, want = scores.neighbour_counts(x, y)
+    real = want_tokens != scores.PAD
+    assert tokens[tokens != scores.PAD].tolist() == want_tokens[real].tolist()
+    # Padding differs in nothing but how often it stands beside itself.
+    assert (counts[tokens != scores.PAD] == want[real]).all()
+
+    start, classes = scores.first_parameters(), scores.grouped(tokens, counts)
+    fitted = scores.fit_round(ids, start, classes, 0.01)
+    assert [k for k in tokens if k != scores.PAD and (fitted["embed"][k] == start["embed"][k]).all()] == []
+    again = scores.fit_round(ids, start, classes, 0.01)
+    assert all((fitted[k] == again[k]).all() for k in start)
+
+
 def test_no_rows(no_docs, odd_docs):
     assert scores.score_texts(no_docs, F.lit(True)).count() == 0
     nothing_learned = scores.score_texts(odd_docs, F.lit(False)).collect()
