@@ -1,11 +1,11 @@
 """Mixes the sources of a corpus to target weights, by whole passes and one exact cut.
 
-Every document gets a random-looking key from its id. A source's documents in the
+Every document gets a random-looking key from its id and text. A source's documents in the
 order of these keys are a random order that any rerun repeats. The order is never
 built as a whole: the keys are split into equal ranges, the words of each range are
 summed, prefix sums over the ranges show in which one the source's budget ends, and
-only that range is put in order to find the document where it does. All steps are
-DataFrame operations.
+only that range is put in order to find the key where it does. Rows that share this
+key follow each other by their stored row number. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -45,6 +45,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     return table.withColumn("target", target).select("source", "source_size", "target")
 
 
+def _end(groups: DataFrame, *by: str) -> DataFrame:
+    """Where in the order of the last column of ``by`` each source's ``rest`` ends, and the rest left there."""
+    sums = groups.groupBy("source", "rest", *by).agg(F.sum("size").alias("size"))
+    order = Window.partitionBy("source").orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    sums = sums.withColumn("_before", F.sum("size").over(order) - F.col("size"))
+    return sums.where("_before < rest and rest <= _before + size").select("source", *by, (F.col("rest") - F.col("_before")).alias("rest"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
     """Adds to ``docs`` (doc_id, text, source, ...) how much of each row the mix takes.
 
@@ -52,17 +60,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     of the source) and taken (words taken, repeats counted). A source whose target is
     above its size is taken whole as often as it fits, and then in part. The document
     at the cut is taken in part too, so a source's sum of ``taken`` is its target,
-    rounded. Rows that repeat an id share a key and, at the cut, the part taken (each
-    rounded down). Null ids are ids like any other. Clashing columns are replaced.
+    rounded, and no other document is cut. Null ids are ids like any other. Which of
+    several rows with the same id and text is cut depends on how ``docs`` is stored.
+    Clashing columns are replaced.
     """
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    new = ("size", "source_size", "target", "taken", "passes")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stored(docs.select("source", key.alias("key"), size.alias("size")), "mix")
+    rows = stored(
+        docs.select(
+            *(c for c in docs.columns if c not in new),
+            size.alias("size"),
+            F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("_key"),
+            F.monotonically_increasing_id().alias("_row"),
+        ),
+        "mix",
+    )
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
 
     # As many ranges as rows in a range, so that neither grows faster than the root of the input.
     bits = max(1, math.ceil(math.log2(max(2, rows.count())) / 2))
-    range_of = F.shiftrightunsigned("key", 64 - bits)
+    range_of = F.shiftrightunsigned("_key", 64 - bits)
     ranges = rows.groupBy("source", range_of.alias("range")).agg(F.sum("size").alias("size"))
     ranges = stored(ranges, "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -71,37 +88,41 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     plan = source_targets(sizes, weights, most).withColumn("budget", budget).withColumn("passes", passes)
     plan = stored(plan.withColumn("rest", F.col("budget") - F.col("passes") * F.col("source_size")), "mix-plan")
 
-    before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranges.withColumn("_before", F.sum("size").over(before) - F.col("size"))
     rest = plan.select("source", "rest")
-    at = summed.join(rest, same(summed, rest)).where("_before < rest and rest <= _before + size")
-    at = at.select(summed["source"], "range", (F.col("rest") - F.col("_before")).alias("rest"))
-    inside = rows.withColumn("range", range_of)
-    inside = inside.join(at, same(inside, at) & (inside["range"] == at["range"])).select(inside["source"], "key", "size", "rest")
-    inside = inside.groupBy("source", "key", "rest").agg(F.sum("size").alias("size"))
-    order = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_before", F.sum("size").over(order) - F.col("size"))
-    cut = inside.where("_before < rest and rest <= _before + size").select(
-        F.col("source"), F.col("key").alias("_cut"), ((F.col("rest") - F.col("_before")) / F.col("size")).alias("_part")
-    )
-    plan = plan.join(cut, same(plan, cut), "left").select(
-        plan["source"].alias("_source"), "source_size", "target", "passes", "_cut", "_part"
+    at = _end(ranges.join(rest, same(ranges, rest)).select(ranges["source"], "range", "size", "rest"), "range")
+    # The high bits of a row number tell the partition that wrote the row.
+    places = rows.select("source", "size", "_key", "_row", range_of.alias("range"), F.shiftright("_row", 33).alias("_file"))
+
+    def within(at: DataFrame, *by: str) -> DataFrame:
+        """The rows at the places ``at``, which ``by`` names."""
+        at = at.select("rest", *(F.col(c).alias(f"_at_{c}") for c in ("source", *by)))
+        on = F.col("source").eqNullSafe(F.col("_at_source"))
+        for c in by:
+            on = on & (F.col(c) == F.col(f"_at_{c}"))
+        return places.join(at, on).select(*places.columns, "rest")
+
+    at = _end(within(at, "range"), "_key")
+    at = _end(within(at, "_key"), "_key", "_file")
+    cut = _end(within(at, "_key", "_file"), "_key", "_row")
+    cut = cut.select(F.col("source").alias("_at_source"), F.col("_key").alias("_cut"), F.col("_row").alias("_cut_row"), F.col("rest").alias("_part"))
+    plan = plan.join(cut, F.col("source").eqNullSafe(F.col("_at_source")), "left").select(
+        F.col("source").alias("_source"), "source_size", "target", "passes", "_cut", "_cut_row", "_part"
     )
     plan = small(stored(plan, "mix-cuts"))
 
-    new = ("size", "source_size", "target", "taken", "passes")
-    out = docs.select(*(c for c in docs.columns if c not in new), size.alias("size"), key.alias("_key"))
-    out = out.join(plan, out["source"].eqNullSafe(plan["_source"]), "left")
+    out = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
     # Ranges follow the unsigned order of keys, and so must the order at the cut.
     flip = F.lit(-(2**63))
+    tied = F.col("_key") == F.col("_cut")
     part = (
         F.when(F.col("_cut").isNull(), 0)
         .when(F.col("_key").bitwiseXOR(flip) < F.col("_cut").bitwiseXOR(flip), F.col("size"))
-        .when(F.col("_key") == F.col("_cut"), F.floor(F.col("_part") * F.col("size") + 1e-6))
+        .when(tied & (F.col("_row") < F.col("_cut_row")), F.col("size"))
+        .when(tied & (F.col("_row") == F.col("_cut_row")), F.col("_part"))
         .otherwise(0)
     )
     taken = (F.col("passes") * F.col("size") + part).cast("long")
-    return out.withColumn("taken", taken).drop("_key", "_source", "_cut", "_part", "passes")
+    return out.withColumn("taken", taken).drop("_key", "_row", "_source", "_cut", "_cut_row", "_part", "passes")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

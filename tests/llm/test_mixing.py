@@ -73,3 +73,16 @@ def test_one_source_of_equal_documents(spark):
     taken = {r.source: r["sum(taken)"] for r in out}
     small = min(3 * size["small"], 3000 * 7 / 2)
     assert abs(taken["small"] - small) <= 1 and abs(taken["big"] - (21000 - small)) <= 1
+
+
+def test_one_document_is_cut_where_many_share_an_id(spark):
+    """The texts are made up for the test: all without an id, some of them the same."""
+    rows = [(None, f"w{k % 400} " * 10, "ab"[k % 2]) for k in range(1000)] + [(None, "same text here", "c")] * 500
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    out = mix_sources(frame, weights=(7, 2, 0.313)).collect()
+    cut = Counter(r.source for r in out if r.taken % r["size"])
+    taken, target = Counter(), {r.source: r.target for r in out}
+    for r in out:
+        taken[r.source] += r.taken
+    assert cut and max(cut.values()) == 1
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
