@@ -33,6 +33,7 @@ NOTICES = {
     "licensed under cc by nd": "cc-by-nd",
     "dedicated to the public domain": "public-domain",
     "released into the public domain": "public-domain",
+    "general public license": "gpl",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
@@ -45,6 +46,14 @@ NOTICES = {
 }
 #: One wrong letter is allowed for so many letters of a notice.
 LETTERS_PER_ERROR = 12
+#: Shorter notices that may have two, as two swapped letters count twice. Codes such as "cc by sa" may not: they differ by a letter.
+ERRORS = {
+    "all rights reserved": 2,
+    "no rights reserved": 2,
+    "general public license": 2,
+    "mozilla public license": 2,
+    "eclipse public license": 2,
+}
 
 _WORD_BYTES = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz") | frozenset(range(0x80, 0x100))
 _TO_WORDS = bytes(b if b in _WORD_BYTES else 0x20 for b in bytes(range(256)).lower())
@@ -67,7 +76,11 @@ def places(line: bytes, phrase: bytes) -> Iterator[int]:
 class Notice:
     def __init__(self, text: str, label: str):
         self.label, self.line = label, f" {text} ".encode()
-        self.errors = len(text) // LETTERS_PER_ERROR
+        self.errors = ERRORS.get(text, len(text) // LETTERS_PER_ERROR)
+        # Two errors can turn "of" into "no" and "legal" into "all", so with two a short first word may have swapped letters only.
+        first = text.split()[0]
+        swapped = {first[:k] + first[k + 1] + first[k] + first[k + 2 :] for k in range(len(first) - 1)} if len(first) > 2 else set()
+        self.firsts = tuple(f" {w} ".encode() for w in {first, *swapped}) if text in ERRORS and len(first) < 4 else (b"",)
         cuts = [round(k * len(self.line) / (self.errors + 1)) for k in range(self.errors + 2)]
         self.seeds = [(a, self.line[a:b]) for a, b in zip(cuts, cuts[1:])]
         self.pattern = regex.compile(rb"(?b)(?: %s ){e<=%d}" % (regex.escape(text.encode(), literal_spaces=True), self.errors))
@@ -82,7 +95,7 @@ class Notice:
                     continue
                 tried.add(start)
                 found = self.pattern.search(line, start, at - offset + len(self.line) + self.errors)
-                if found:
+                if found and (sum(found.fuzzy_counts) < 2 or found.group().startswith(self.firsts)):
                     yield found.start(), found.end(), sum(found.fuzzy_counts)
 
 

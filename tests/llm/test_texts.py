@@ -47,6 +47,18 @@ def test_misspelt_notices(spark):
     }
 
 
+def test_swapped_letters_in_short_notices(spark):
+    """The texts are misspelt for the test."""
+    texts = {
+        1: "(c) us, all rigths reserved", 2: "lal rights reserved", 3: "no rights resevred", 4: "the Mozilla Pubilc License",
+        5: "Eclipse Public Licesne 2", 6: "under the General Public Licence", 7: "GNU General Public Licence",
+        8: "a list of rights reserved to them", 9: "legal rights reserved by law", 10: "licensed under cc by as",
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in find_notices(frame).collect()}
+    assert got == {1: ["reserved"], 2: ["reserved"], 3: ["cc0"], 4: ["mpl"], 5: ["epl"], 6: ["gpl"], 7: ["gpl"], 8: [], 9: [], 10: []}
+
+
 #: Made-up languages: words are drawn from these syllables.
 SYLLABLES = {"aa": "ka lo mi ten ur".split(), "bb": "scho üb ei nd ten".split(), "cc": "ба ко ми тен ур".split()}
 
