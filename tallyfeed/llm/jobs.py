@@ -1,7 +1,8 @@
 """Ready-made corpus jobs: each takes (spark, data_dir) and returns one row per row or piece of a table.
 
 ``data_dir`` holds ``documents.parquet`` (doc_id, text, lang, source),
-``embeddings.parquet`` (vec_id, embedding) and ``pages.parquet`` (page_id, url, html).
+``embeddings.parquet`` (vec_id, embedding), ``pages.parquet`` (page_id, url, html)
+and ``benchmark.parquet`` (item_id, text).
 Tokenizer files are looked up in the folder named by TOKENIZER_DIR.
 """
 
@@ -11,7 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.config import new_work_dir
-from tallyfeed.llm import archives, attention_scores, exact_copies, fingerprints, languages, mixing, notices, packing, token_counts, vector_links
+from tallyfeed.llm import (
+    archives,
+    attention_scores,
+    exact_copies,
+    fingerprints,
+    languages,
+    mixing,
+    notices,
+    packing,
+    personal_data,
+    search,
+    token_counts,
+    vector_links,
+)
 from tallyfeed.sources.tables import read_table
 
 
@@ -96,3 +110,22 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scores = attention_scores.score_texts(docs, _bucket("doc_id", 7) != 2)
     return scores.select("doc_id", (_bucket("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def passages_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, to see whether the corpus gives its answers away."""
+    return search.search_texts(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document.
+
+    The four kinds that are fully described by their letters and digits are also counted,
+    and hashed together, so that two runs can be compared without the spans.
+    """
+    kinds = personal_data.KINDS[:4]
+    spans = personal_data.find_personal_data(documents(spark, data_dir))
+    written = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return spans.select("doc_id", *map(number, kinds), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
