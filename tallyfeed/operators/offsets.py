@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.operators.asof import last_before, whole_seconds
 from tallyfeed.operators.log_audit import partition_ends
 from tallyfeed.operators.ordered import ordered_scan
 
@@ -34,6 +35,22 @@ def group_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def time_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per distinct commit: when the last message that it covers was created, and the seconds from then to the commit.
+
+    Both are null if the commit covers no message; a position past the end of the
+    log covers the whole partition.
+    """
+    partition = ["topic", "topic_partition"]
+    made = commits.select(*POSITION, "next_offset", "committed_at").distinct()
+    positions = made.select(*partition, F.col("next_offset").alias("msg_offset")).distinct()
+    covered = last_before(positions, log, partition, "msg_offset", "created_at", "seq")
+    covered = covered.select(*partition, F.col("msg_offset").alias("next_offset"), F.col("created_at").alias("last_created_at"))
+    return made.join(covered, [*partition, "next_offset"]).select(
+        *made.columns, "last_created_at", whole_seconds(F.col("committed_at"), F.col("last_created_at")).alias("lag_seconds")
+    )
+
+
 def out_of_range_commits(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Positions beyond the end of their partition (end 0 for a partition absent from the log)."""
     ends = partition_ends(log)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.config import new_work_dir
-from tallyfeed.operators import approx, history, log_audit, variants
+from tallyfeed.operators import approx, history, log_audit, trends, variants
 from tallyfeed.operators.messages import distinct_messages, rejects, split_raw
 from tallyfeed.plans import common
 
@@ -75,6 +75,22 @@ def program_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.name_variants(common.distinct_records(spark, data_dir))
 
 
+def misspelt_program_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Program names that are probably misspellings of each other, as a worklist for corrections."""
+    return variants.misspelt_names(common.snapshot_rows(spark, data_dir), common.distinct_records(spark, data_dir))
+
+
+def program_totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's total after every change of it, from the stored table through the whole log."""
+    rows = common.snapshot_rows(spark, data_dir).unionByName(common.distinct_records(spark, data_dir), allowMissingColumns=True)
+    return trends.totals_over_time(rows)
+
+
+def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's average rating day by day, in which a message counts half as much after a week."""
+    return trends.recent_form(common.distinct_records(spark, data_dir, keep=("seq", "created_at")))
+
+
 def approx_distinct_episodes_per_program(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.distinct_keys_per_program(common.records(spark, data_dir))
 

@@ -21,6 +21,11 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.group_lag(common.log(spark, data_dir), tables.offsets(spark, data_dir))
 
 
+def consumer_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the last message was that each commit covers, to see a consumer fall behind in time."""
+    return offsets.time_lag(common.log(spark, data_dir), tables.offsets(spark, data_dir))
+
+
 def out_of_range_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.out_of_range_commits(common.log(spark, data_dir), tables.offsets(spark, data_dir))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.operators import approx, keyed, reports, series
+from tallyfeed.operators import approx, keyed, reports, series, similar, trends
 from tallyfeed.operators.messages import distinct_messages, split_raw
 from tallyfeed.plans import common
 from tallyfeed.plans.keyed_jobs import ingest_message_log
@@ -115,6 +115,16 @@ def share_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.share_rank_changes(before, common.current_table(spark, data_dir))
 
 
+def program_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episode from which each program is rated on another level than before."""
+    return trends.level_shifts(common.current_table(spark, data_dir))
+
+
+def similar_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of programs with the same ratings for a fifth of their episodes or more."""
+    return similar.similar_programs(common.current_table(spark, data_dir))
+
+
 @dataclass
 class RatingsReport:
     """What an end-to-end run produced.

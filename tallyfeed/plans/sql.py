@@ -376,6 +376,46 @@ GROUP BY program""",
 SELECT t.seq, value, CASE WHEN NOT repaired THEN 'rejected' WHEN t.seq = l.seq THEN 'applied' ELSE 'superseded' END AS status,
        program, season, episode, rating
 FROM typed t LEFT JOIN last_seq l USING (program, season, episode)""",
+    "consumer_time_lag": """
+SELECT c.*, last_created_at, CAST(floor((epoch_us(committed_at) - epoch_us(last_created_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM (SELECT DISTINCT group_id, topic, topic_partition, next_offset, committed_at FROM consumer_offsets) c
+LEFT JOIN (
+  SELECT o.topic, o.topic_partition, next_offset, arg_max(created_at, (msg_offset, seq)) AS last_created_at
+  FROM (SELECT DISTINCT topic, topic_partition, next_offset FROM consumer_offsets) o JOIN rating_messages m
+  ON o.topic = m.topic AND o.topic_partition = m.topic_partition AND msg_offset < next_offset
+  GROUP BY ALL) m USING (topic, topic_partition, next_offset)""",
+    "program_totals_over_time": _with(MESSAGE_CTES) + """
+, steps AS (
+  SELECT program, seq, coalesce(rating, 0) - coalesce(lag(rating) OVER (PARTITION BY program, season, episode ORDER BY seq), 0) AS change
+  FROM (SELECT program, season, episode, rating, seq FROM snap UNION ALL SELECT program, season, episode, rating, seq FROM recs)),
+changes AS (SELECT program, seq, sum(change) AS change FROM steps GROUP BY ALL HAVING sum(change) <> 0)
+SELECT program, seq, CAST(sum(change) OVER w AS BIGINT) AS total, lead(seq) OVER w AS until_seq
+FROM changes WINDOW w AS (PARTITION BY program ORDER BY seq)""",
+    "recent_form": _with(MESSAGE_CTES) + f"""
+, days AS (SELECT DISTINCT program, {_UTC_DAY} AS day FROM recs),
+aged AS (
+  SELECT d.program, day, rating, pow(0.5, (epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - epoch_us(created_at)) / (7 * 86400000000.0)) AS weight
+  FROM days d JOIN recs r ON d.program = r.program AND epoch_us(created_at) < epoch_us(CAST(day AS TIMESTAMP)) + 86400000000)
+SELECT program, day, sum(rating * weight) / sum(weight) AS form FROM aged GROUP BY ALL""",
+    "program_level_shifts": _with(MESSAGE_CTES) + """
+, sums AS (
+  SELECT program, season, episode, CAST(count(*) OVER b AS HUGEINT) AS n1, CAST(sum(rating) OVER b AS HUGEINT) AS s1,
+         CAST(count(*) OVER p AS HUGEINT) AS n, CAST(sum(rating) OVER p AS HUGEINT) AS s, CAST(sum(rating * rating) OVER p AS HUGEINT) AS q
+  FROM kt WHERE rating IS NOT NULL
+  WINDOW p AS (PARTITION BY program),
+         b AS (PARTITION BY program ORDER BY season, episode ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+gains AS (SELECT *, CAST((n * s1 - n1 * s) * (n * s1 - n1 * s) AS DOUBLE) / CAST(n1 * (n - n1) AS DOUBLE) AS gain FROM sums WHERE n1 > 0 AND n * q > s * s)
+SELECT program, season, episode, s1 / n1 AS mean_before, (s - s1) / (n - n1) AS mean_after, gain / CAST(n * q - s * s AS DOUBLE) AS explained
+FROM gains QUALIFY row_number() OVER (PARTITION BY program ORDER BY gain DESC, n1) = 1""",
+    "similar_programs": _with(MESSAGE_CTES) + """
+, profile AS (SELECT DISTINCT program, season, episode, rating FROM kt WHERE rating IS NOT NULL),
+sizes AS (SELECT program, count(*) AS n FROM profile GROUP BY program),
+shared AS (
+  SELECT a.program AS program_a, b.program AS program_b, count(*) AS shared
+  FROM profile a JOIN profile b USING (season, episode, rating) WHERE a.program < b.program GROUP BY ALL)
+SELECT program_a, program_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM shared JOIN sizes a ON a.program = program_a JOIN sizes b ON b.program = program_b
+WHERE shared / (a.n + b.n - shared) >= 0.2""",
     "run_line_file_report": _with(LINE_CTES) + """
 SELECT program, total, pct,
        CASE WHEN pct IS NOT NULL THEN program || '(' || CAST(CAST(round(pct) AS BIGINT) AS VARCHAR) || '%)' END AS label
