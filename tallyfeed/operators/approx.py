@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.functions.calendar import utc_day
 from tallyfeed.operators.keyed import KEY
 
+# Two to this power counters per sketch: a standard error of about 0.8 percent.
+SKETCH_BITS = 14
+
 
 def distinct_keys_per_program(records: DataFrame) -> DataFrame:
     """Per program: the number of distinct (season, episode) keys it received.
@@ -53,3 +59,23 @@ def bernoulli_sample(messages: DataFrame, fraction: float, seed: int = 17, id_co
     buckets = 1_000_000
     u = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(buckets))
     return messages.where(u < F.lit(int(round(fraction * buckets)))).dropDuplicates([id_col])
+
+
+def daily_sketches(records: DataFrame) -> DataFrame:
+    """(day, sketch): a summary of the different episodes rated on each UTC day, a few kilobytes at most.
+
+    ``records`` has the key columns and ``created_at``; copies change nothing.
+    """
+    episode = F.xxhash64(*KEY)
+    return records.groupBy(utc_day(F.col("created_at")).alias("day")).agg(F.hll_sketch_agg(episode, SKETCH_BITS).alias("sketch"))
+
+
+def distinct_by_span(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """For each day of ``daily_sketches``, estimates ``last_N`` of the different episodes in the N days that end with it.
+
+    An episode of several days counts once. Only the summaries are read, never the messages.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("_ago")
+    reached = sketches.select("day", "sketch", later).select(F.date_add("day", F.col("_ago")).alias("day"), "_ago", "sketch")
+    estimate = lambda n: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_ago") < n, F.col("sketch")))).alias(f"last_{n}")
+    return reached.join(sketches.select("day"), "day", "left_semi").groupBy("day").agg(*map(estimate, spans))

@@ -139,8 +139,19 @@ def positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "pos", pa
     return rows.join(F.broadcast(starts), "_slice").select(*df.columns, (F.col("_start") + in_slice).alias(out_col))
 
 
-def value_at_position(df: DataFrame, col: str, k: int, partitions: int | None = None):
-    """The value of ``col`` at 0-based position ``k`` in ascending order, or None."""
-    ranked = positions(df.select(col), [col], "_pos", partitions)
-    row = ranked.where(F.col("_pos") == k).select(col).first()
-    return None if row is None else row[0]
+def middle_value(df: DataFrame, col: str, partitions: int | None = None):
+    """The number in ``col`` at 0-based position floor(n / 2) of its ``n`` rows in ascending order; None without rows.
+
+    Estimated quantiles bracket the value, so that only about one row in a hundred is sorted.
+    """
+    n, bracket = df.agg(F.count(col), F.percentile_approx(col, [0.495, 0.505], 1000)).first()
+    if not n:
+        return None
+    value = F.col(col)
+    below, within = df.agg(F.count(F.when(value < bracket[0], 1)), F.count(F.when(value.between(*bracket), 1))).first()
+    part = df.select(col).where(value.isNotNull())
+    if below <= n // 2 < below + within:
+        part = part.where(value.between(*bracket))
+    else:
+        below = 0
+    return positions(part, [col], "_pos", partitions).where(F.col("_pos") == n // 2 - below).first()[0]

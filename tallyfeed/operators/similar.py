@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfeed.config import new_work_dir
+from tallyfeed.config import stored
 from tallyfeed.operators.ordered import ordered_scan
 
 ENTRY = ("season", "episode", "rating")
@@ -22,11 +22,8 @@ def similar_programs(table: DataFrame, least: float = 0.2) -> DataFrame:
     meet there are compared, and entries that nearly all programs have bring none
     together but the smallest.
     """
-    spark = table.sparkSession
-    path = new_work_dir(spark, "profiles")
     entries = table.where("rating IS NOT NULL").select("program", F.struct(*ENTRY).alias("entry")).distinct()
-    entries.write.parquet(path)
-    entries = spark.read.parquet(path)
+    entries = stored(entries, "profiles")
     sizes = entries.groupBy("program").agg(F.count(F.lit(1)).alias("size"))
     common = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("_common")).where("_common > 1")
     # Entries of one program only come first, and there is nothing to join them with.

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfeed.config import stored
 from tallyfeed.operators.spelling import close_names
 from tallyfeed.shipping import ship_with_tasks
 
@@ -51,14 +52,15 @@ def merge_variants(table: DataFrame) -> DataFrame:
     return merged.select(F.col("_name").alias("program"), "season", "episode", "_row.rating", "_row.seq")
 
 
-def misspelt_names(stored: DataFrame, records: DataFrame) -> DataFrame:
+def misspelt_names(table: DataFrame, records: DataFrame) -> DataFrame:
     """Pairs of program names in normal form, one or two letters apart, with the messages under each.
 
-    Names come from the ``stored`` table and from ``records``, which has one row per
+    Names come from the keyed ``table`` and from ``records``, which has one row per
     message; far fewer messages under one name than under the other mark it as the misspelt one.
     """
     counted = records.groupBy("program").agg(F.count(F.lit(1)).alias("_n"))
-    known = counted.unionByName(stored.select("program", F.lit(0).cast("long").alias("_n")).distinct())
+    known = counted.unionByName(table.select("program", F.lit(0).cast("long").alias("_n")).distinct())
     names = known.groupBy("program").agg(F.sum("_n").alias("_n")).groupBy(normal_form("program").alias("name")).agg(F.sum("_n").alias("messages"))
+    names = stored(names, "names")
     under = lambda side: names.select(F.col("name").alias(f"name_{side}"), F.col("messages").alias(f"messages_{side}"))
     return close_names(names).join(under("a"), "name_a").join(under("b"), "name_b").select("name_a", "name_b", "edits", "messages_a", "messages_b")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfeed.config import new_work_dir
 from tallyfeed.operators import keyed
 from tallyfeed.operators.messages import distinct_messages, rejects, repair
-from tallyfeed.operators.ordered import value_at_position
+from tallyfeed.operators.ordered import middle_value
 from tallyfeed.operators.variants import merge_variants
 from tallyfeed.plans import common
 from tallyfeed.sources import tables
@@ -66,11 +66,7 @@ def upsert_micro_batch(spark: SparkSession, data_dir: str, topic: str = BACKFILL
 
 def log_midpoint(spark: SparkSession, data_dir: str):
     """The distinct seq at 0-based position floor(count / 2), or None for an empty log."""
-    seqs = distinct_messages(common.log(spark, data_dir).select("seq"))
-    n = seqs.count()
-    if n == 0:
-        return None
-    return value_at_position(seqs, "seq", n // 2)
+    return middle_value(distinct_messages(common.log(spark, data_dir).select("seq")), "seq")
 
 
 def table_as_of_seq(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.config import new_work_dir
+from tallyfeed.config import new_work_dir, stored
 from tallyfeed.operators import approx, history, log_audit, trends, variants
 from tallyfeed.operators.messages import distinct_messages, rejects, split_raw
 from tallyfeed.plans import common
@@ -95,6 +95,12 @@ def approx_distinct_episodes_per_program(spark: SparkSession, data_dir: str) ->
     return approx.distinct_keys_per_program(common.records(spark, data_dir))
 
 
+def active_episodes_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, about how many episodes were rated in the last day, week and month, from one stored summary per day."""
+    sketches = approx.daily_sketches(common.records(spark, data_dir, keep=("created_at",)))
+    return approx.distinct_by_span(stored(sketches, "daily-sketches"))
+
+
 def approx_distinct_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.estimate_distinct(common.records(spark, data_dir), "program", 0.01, "est_programs")
 

@@ -397,6 +397,18 @@ aged AS (
   SELECT d.program, day, rating, pow(0.5, (epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 - epoch_us(created_at)) / (7 * 86400000000.0)) AS weight
   FROM days d JOIN recs r ON d.program = r.program AND epoch_us(created_at) < epoch_us(CAST(day AS TIMESTAMP)) + 86400000000)
 SELECT program, day, sum(rating * weight) / sum(weight) AS form FROM aged GROUP BY ALL""",
+    "stream_rating_bursts": _with(MESSAGE_CTES) + """
+, gaps AS (
+  SELECT *, coalesce(epoch_us(created_at) - epoch_us(lag(created_at) OVER k) > 3600000000, true) AS begins FROM recs
+  WINDOW k AS (PARTITION BY program, season, episode ORDER BY created_at, seq)),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY program, season, episode ORDER BY created_at, seq) AS burst FROM gaps)
+SELECT program, season, episode, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS messages
+FROM numbered GROUP BY program, season, episode, burst HAVING count(*) >= 3""",
+    "stream_backfill_confirmations": _with(MESSAGE_CTES) + """
+SELECT b.seq, l.seq AS live_seq, b.program, b.season, b.episode, b.rating
+FROM (SELECT * FROM recs WHERE topic = 'ratings-backfill') b LEFT JOIN (SELECT * FROM recs WHERE topic = 'ratings') l
+ON b.program = l.program AND b.season = l.season AND b.episode = l.episode AND b.rating = l.rating
+  AND epoch_us(b.created_at) - epoch_us(l.created_at) BETWEEN 0 AND 86400000000""",
     "program_level_shifts": _with(MESSAGE_CTES) + """
 , sums AS (
   SELECT program, season, episode, CAST(count(*) OVER b AS HUGEINT) AS n1, CAST(sum(rating) OVER b AS HUGEINT) AS s1,

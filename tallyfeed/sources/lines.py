@@ -26,7 +26,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     keep file order within a block, so blocks and rows in them order a file.
     """
     files = spark.read.text(path)
-    name = F.col("file_name").cast("string") if "file_name" in files.columns else F.col("_metadata.file_path")
+    named = "file_name" in files.columns
+    if named:
+        # Read as numbers, which Spark would make of them, names such as 0010 and 2 would change places.
+        files = spark.read.schema("value string, file_name string").text(path)
+    name = F.col("file_name") if named else F.col("_metadata.file_path")
     raw = files.select(
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import random
 
+from feeds import T0
 from tallyfeed.operators import approx
 from tallyfeed.plans import common, log_jobs, report_jobs
 
@@ -58,3 +61,20 @@ def test_sample_size_and_rows(spark, data_root):
     assert all(log[r["seq"]] == (r["topic"], r["value"]) for r in rows)
     again = {r["seq"] for r in approx.bernoulli_sample(common.log(spark, d), 0.01).collect()}
     assert again == {r["seq"] for r in rows}
+
+
+def test_episodes_by_span_of_days(spark):
+    rng = random.Random(3)
+    day = lambda k: T0 + dt.timedelta(days=k, hours=rng.randint(0, 23))
+    busy = [("x", rng.randint(1, 9), rng.randint(1, 900), day(rng.choice([0, 1, 2, 5, 6, 7, 8, 40, 41]))) for _ in range(30_000)]
+    rows = busy + [("y", 1, k % 50, day(100)) for k in range(90)] + [("y", 1, k, day(106)) for k in range(99)]
+    frame = spark.createDataFrame(rows, "program string, season int, episode int, created_at timestamp")
+    got = approx.distinct_by_span(approx.daily_sketches(frame)).collect()
+    by_day = {}
+    for *key, created in rows:
+        by_day.setdefault(created.date(), set()).add(tuple(key))
+    assert {r.day for r in got} == set(by_day)
+    for r in got:
+        for n in (1, 7, 30):
+            exact = len(set().union(*(by_day.get(r.day - dt.timedelta(days=k), ()) for k in range(n))))
+            assert abs(r[f"last_{n}"] - exact) <= (0 if exact < 100 else 0.05 * exact)

@@ -54,6 +54,13 @@ def test_text_files_are_read_in_order_over_many_blocks(spark, scratch_dir):
         assert [found[i + 1] for i in range(len(found))] == lines
 
 
+def test_folders_named_by_numbers_keep_their_names(spark, scratch_dir):
+    lines = spark.createDataFrame([("0010", "later"), ("2", "last"), ("0002", "first")], "file_name string, value string")
+    lines.write.partitionBy("file_name").text(f"{scratch_dir}/in")
+    got = read_text_lines(spark, f"{scratch_dir}/in").orderBy("file_name").collect()
+    assert [(r.file_name, r.line_no, r.value) for r in got] == [("0002", 1, "first"), ("0010", 1, "later"), ("2", 1, "last")]
+
+
 def test_report_from_text_files(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/in")
     with open(f"{scratch_dir}/in/1.csv", "w") as f:

@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tallyfeed.operators.ordered import ordered_scan, positions, value_at_position
+from tallyfeed.operators.ordered import middle_value, ordered_scan, positions
 
 
 def brute(rows, hows):
@@ -68,4 +69,12 @@ def test_positions_and_kth(spark):
     df = spark.createDataFrame([(v,) for v in vals], "s BIGINT")
     got = {r["s"]: r["pos"] for r in positions(df, ["s"], partitions=5).collect()}
     assert got == {v: i for i, v in enumerate(sorted(vals))}
-    assert value_at_position(df, "s", 250, partitions=3) == sorted(vals)[250]
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 500, 3001])
+def test_middle_value(spark, n):
+    vals = [v**3 for v in random.Random(n).sample(range(10_000), n)]
+    df = spark.createDataFrame([(v,) for v in [*vals, None]], "s BIGINT")
+    assert middle_value(df, "s", partitions=3) == (sorted(vals)[n // 2] if n else None)
+    same = df.selectExpr("s * 0 AS s")
+    assert middle_value(same, "s") == (0 if n else None)
