@@ -10,6 +10,7 @@ are read.
 from __future__ import annotations
 
 import gzip
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -25,6 +26,8 @@ from tallyfeed.llm.frames import keyed_schema, stored, utf8
 ARCHIVE_BYTES = 1 << 30
 #: Ranges are joined over gaps up to the first, and not beyond the second.
 GAP_BYTES, RANGE_BYTES = 1 << 16, 1 << 23
+#: Archive bytes that one task reads, and the fewest worth a task of its own where cores are idle.
+TASK_BYTES, LEAST_TASK_BYTES = 1 << 25, 1 << 20
 END = b"\r\n\r\n"
 
 
@@ -64,7 +67,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest page_id is written whole; the others only refer to it. A null html
-    is an empty payload, a null url an empty address. Index: page_id, url,
+    is an empty payload, a null url an empty address. Repeated rows are written each;
+    of equal pages with the same largest page_id, all are written whole. No pages
+    give an empty index. Index: page_id, url,
     payload_digest (SHA-1), file, offset, length. A task that is run again writes
     new files, and the index names only those of the run that counted.
     """
@@ -144,7 +149,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], k) for c, k in zip(names, kinds)], names)
 
     schema = "page string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Spark would size the tasks by the index, which is small beside the records.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, math.ceil(size / TASK_BYTES), min(index.sparkSession.sparkContext.defaultParallelism, math.ceil(size / LEAST_TASK_BYTES)))
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     read = places.mapInArrow(run, schema)
     return read.withColumn("refers_to", F.col("refers_to").cast(id_type)).select(
         F.expr(f"try_cast(page as {id_type})").alias("page_id"), *names[1:]

@@ -1,9 +1,9 @@
 """Scores texts with a small causal self-attention model over subword ids.
 
-The model sees up to 64 tokens and predicts the class of the next one; within
+The model sees up to 32 tokens and predicts the class of the next one; within
 its class, a token is as likely as it is frequent in all training texts. Classes
 join tokens with similar neighbours. Windows overlap, so that every token is
-scored once and, but for the first of a text, with at least 16 tokens before it.
+scored once and, but for the first of a text, with at least 8 tokens before it.
 
 Classes, counts and the attention layer are all learned from every window of
 every training text. The layer is fitted in rounds: each task goes on from the
@@ -22,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyfeed.llm.frames import keyed_schema, stored, utf8
 from tallyfeed.llm.subwords import piece_ids
 
-WINDOW, STEP = 64, 48
+WINDOW, STEP = 32, 24
 CLASSES = 64
 BUCKETS = 128
 #: Rounds in which the tasks go through their texts once.
@@ -287,15 +288,16 @@ def count_subwords(words: DataFrame, tokenizer_dir: str | None = None) -> np.nda
 
 
 def text_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The token ids of each text of ``docs``, in 16 bits each, dealt evenly to ``SLICES`` slices."""
+    """``docs`` (text, ...) with the token ids of each text, in 16 bits each, dealt evenly to ``SLICES`` slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_ids(tokenizer_dir)
         for batch in batches:
             ids = [np.frombuffer(pieces.text(t.lower()), "<u4").astype("<u2").tobytes() for t in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
-    return docs.select("text").mapInArrow(run, "ids binary").withColumn("slice", F.monotonically_increasing_id() % SLICES)
+    schema = StructType([*docs.schema, StructField("ids", BinaryType())])
+    return docs.mapInArrow(run, schema).withColumn("slice", F.monotonically_increasing_id() % SLICES)
 
 
 def _windows(batches: Iterable[pa.RecordBatch], tokens: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -349,7 +351,7 @@ def count_neighbours(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return add_up(texts.select("ids").mapInArrow(run, VECTORS), 2 * BUCKETS)
 
 
-def fit_round(texts: DataFrame, p: dict[str, np.ndarray], classes: np.ndarray, rate: float, batch: int = 64) -> dict[str, np.ndarray]:
+def fit_round(texts: DataFrame, p: dict[str, np.ndarray], classes: np.ndarray, rate: float, batch: int = 128) -> dict[str, np.ndarray]:
     """The average of the parameters that tasks reach from ``p``, each with all its ``texts`` (ids).
 
     A task counts by its windows, and for the embedding of a token by how often it has met it.
@@ -386,9 +388,8 @@ def fit_round(texts: DataFrame, p: dict[str, np.ndarray], classes: np.ndarray, r
     return out | {k: part.reshape(p[k].shape) for k, part in zip(others, np.split(mean[rows > TOKENS].ravel(), cuts))}
 
 
-def learn_attention(docs: DataFrame, words: DataFrame, epochs: int = 3, rate: float = 0.01, tokenizer_dir: str | None = None) -> AttentionModel:
-    """A model of all ``docs`` (text), whose ``words`` were counted; the layer goes ``epochs`` times through every text."""
-    texts = stored(text_ids(docs, tokenizer_dir), "text-ids")
+def learn_attention(texts: DataFrame, words: DataFrame, epochs: int = 1, rate: float = 0.01, tokenizer_dir: str | None = None) -> AttentionModel:
+    """A model of all ``texts`` (ids, slice), whose ``words`` were counted; the layer goes ``epochs`` times through every text."""
     classes = grouped(*count_neighbours(texts))
     p, rounds = first_parameters(), epochs * SLICES
     for turn in range(rounds):
@@ -396,20 +397,23 @@ def learn_attention(docs: DataFrame, words: DataFrame, epochs: int = 3, rate: fl
     return AttentionModel(p, classes, count_subwords(words, tokenizer_dir))
 
 
-def score_texts(docs: DataFrame, training: Column, epochs: int = 3, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, epochs: int = 1, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
     """Scores all ``docs`` (doc_id, text), learning from those where ``training`` is true.
 
     Returns per row doc_id, n_tokens (words and one end), n_known (those that
     training texts have), train_tokens, base_score (log10 probability by word
     counts, one added to each) and score (the attention model's log10 probability
     of the text). A null text counts as empty and has just an end. Repeated rows
-    are scored each, other columns are left out. Counts of the most frequent
+    are scored each, other columns are left out. Without training texts no word is
+    known and train_tokens is 0; no documents give no rows. Counts of the most frequent
     words, ``common`` at most, are sent to all tasks; the others are joined.
     """
     learned = docs.where(training)
     counts = stored(count_words(learned), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = learn_attention(learned, counts, epochs, tokenizer_dir=tokenizer_dir)
+    # Texts are stored with their ids, so that each is tokenized once for learning and scoring.
+    texts = stored(text_ids(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learned")), tokenizer_dir), "text-ids")
+    model = learn_attention(texts.where("learned"), counts, epochs, tokenizer_dir=tokenizer_dir)
     most = most_frequent(counts, common).toArrow()
     logs = np.log10(most.column("n").to_numpy() + 1.0)
     context = docs.sparkSession.sparkContext
@@ -417,13 +421,12 @@ def score_texts(docs: DataFrame, training: Column, epochs: int = 3, common: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known = shipped.value
-        pieces = piece_ids(tokenizer_dir)
         for batch in batches:
             for rows in _portions(batch):
-                sizes, sums, seen, rare, ids = [], [], [], [], []
+                sizes, sums, seen, rare = [], [], [], []
+                ids = [np.frombuffer(i, "<u2") for i in rows.column("ids").to_pylist()]
                 for text in utf8(rows.column("text")):
                     words = text.lower().split()
-                    ids.append(np.frombuffer(b"".join(map(pieces.__getitem__, words)), "<u4"))
                     words.append(b"")
                     log = np.fromiter(map(known.get, words, repeat(-1.0)), "f8", len(words))
                     missed = np.flatnonzero(log < 0).tolist()
@@ -437,7 +440,7 @@ def score_texts(docs: DataFrame, training: Column, epochs: int = 3, common: int
                 )
 
     schema = keyed_schema(docs, "doc_id", "n_tokens long, seen long, logs double, score double, rare array<binary>")
-    scored = docs.select("doc_id", "text").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = texts.select("doc_id", "text", "ids").mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "text-scores")
     more = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     more = more.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))

@@ -134,10 +134,11 @@ class LanguageModel:
         """The language of each word on the best path."""
         whole = scores.sum(axis=0)
         best = int(whole.argmax())
-        # Leaving the best language pays only if some stretch gains more than one change costs.
+        # A path that never uses the best language has one stretch more than changes, so
+        # another path pays only if some stretch gains more than half of what a change costs.
         gain = np.cumsum(scores - scores[:, best : best + 1], axis=0, dtype="f8")
         low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
-        if (gain - low).max(initial=0) <= SWITCH:
+        if (gain - low).max(initial=0) <= SWITCH / 2:
             return np.full(len(scores), best)
         back = np.zeros(scores.shape, "i4")
         stay = list(range(scores.shape[1]))

@@ -53,22 +53,13 @@ def _end(groups: DataFrame, *by: str) -> DataFrame:
     return sums.where("_before < rest and rest <= _before + size").select("source", *by, (F.col("rest") - F.col("_before")).alias("rest"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
-    """Adds to ``docs`` (doc_id, text, source, ...) how much of each row the mix takes.
-
-    New columns: size (words of the text, null: 0), source_size, target (words wanted
-    of the source) and taken (words taken, repeats counted). A source whose target is
-    above its size is taken whole as often as it fits, and then in part. The document
-    at the cut is taken in part too, so a source's sum of ``taken`` is its target,
-    rounded, and no other document is cut. Null ids are ids like any other. Which of
-    several rows with the same id and text is cut depends on how ``docs`` is stored.
-    Clashing columns are replaced.
-    """
-    new = ("size", "source_size", "target", "taken", "passes")
+def _mixed(docs: DataFrame, weights: Sequence[float], most: int, seed: int) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with source, size, source_size, target and taken."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = stored(
         docs.select(
-            *(c for c in docs.columns if c not in new),
+            F.struct(*docs.columns).alias("doc"),
+            "source",
             size.alias("size"),
             F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("_key"),
             F.monotonically_increasing_id().alias("_row"),
@@ -122,20 +113,37 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
         .otherwise(0)
     )
     taken = (F.col("passes") * F.col("size") + part).cast("long")
-    return out.withColumn("taken", taken).drop("_key", "_row", "_source", "_cut", "_cut_row", "_part", "passes")
+    return out.select("doc", "source", "size", "source_size", "target", taken.alias("taken"))
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
+    """Adds to ``docs`` (doc_id, text, source, ...) how much of each row the mix takes.
+
+    New columns: size (words of the text, null: 0), source_size, target (words wanted
+    of the source) and taken (words taken, repeats counted). A source whose target is
+    above its size is taken whole as often as it fits, and then in part. The document
+    at the cut is taken in part too, so a source's sum of ``taken`` is its target,
+    rounded, and no other document is cut. Null ids are ids like any other. Which of
+    several rows with the same id and text is cut depends on how ``docs`` is stored.
+    Columns with the names of new ones, in whatever case, are replaced. No documents give no rows.
+    """
+    new = ("size", "source_size", "target", "taken")
+    kept = (F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in new)
+    return _mixed(docs, weights, most, seed).select(*kept, *new)
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row per pass over each document.
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
+    """The mix itself, with the columns of ``docs`` as they are: a row per pass over each document.
 
     At most one document of each source is cut; its words are then joined by single
     spaces. Documents without words are in the mix as often as their source is taken whole.
     """
-    mixed = mix_sources(docs, **options)
+    mixed = _mixed(docs, weights, most, seed)
     passes = F.coalesce(F.floor(F.expr("try_divide(taken, size)")), F.floor(F.expr("try_divide(target, source_size)")), F.lit(0))
     rest = F.when(F.col("size") > 0, F.col("taken") - passes * F.col("size")).otherwise(0)
     counts = F.concat(F.array_repeat(F.col("size"), passes.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    rows = mixed.withColumn("_words", F.explode(counts))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    text = F.when(F.col("_words") < F.col("size"), F.array_join(F.slice(words, 1, F.greatest(F.col("_words"), F.lit(1)).cast("int")), " ")).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    rows = mixed.select("doc", "size", F.explode(counts).alias("words"))
+    words = F.filter(F.split(F.col("doc.text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    cut = F.array_join(F.slice(words, 1, F.greatest(F.col("words"), F.lit(1)).cast("int")), " ")
+    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("doc.text")).alias("text")
+    return rows.select(*(text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

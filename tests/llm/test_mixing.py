@@ -86,3 +86,30 @@ def test_one_document_is_cut_where_many_share_an_id(spark):
         taken[r.source] += r.taken
     assert cut and max(cut.values()) == 1
     assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+
+
+def test_columns_of_any_name_come_back(spark):
+    rows = [(k, f"a b c {k}", "ab"[k % 2], k, "s", 1.5, True, k) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Size int, target string, passes double, _row boolean, doc long")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    whole = {r[0]: tuple(r) for r in docs.collect()}
+    assert all(tuple(r)[:1] + tuple(r)[2:] == whole[r.doc_id][:1] + whole[r.doc_id][2:] for r in mixed.collect())
+    assert mix_sources(docs).columns == ["doc_id", "text", "source", "passes", "_row", "doc", "size", "source_size", "target", "taken"]
+
+
+def test_sources_are_cut_in_the_order_of_their_keys(spark):
+    """The documents taken are the first of a full sort by key, as often as the source fits."""
+    rng = random.Random(6)
+    rows = [(k, " ".join("w" * rng.randint(1, 9)), rng.choice("aaab")) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    keys = dict(docs.selectExpr("doc_id", "xxhash64(7, doc_id, text)").collect())
+    mixed = {r.doc_id: r for r in mix_sources(docs).collect()}
+    for source in "ab":
+        ordered = sorted((k for k, _, s in rows if s == source), key=lambda k: keys[k] % 2**64)
+        budget = round(mixed[ordered[0]].target)
+        passes, rest = divmod(budget, mixed[ordered[0]].source_size)
+        for k in ordered:
+            part = min(rest, mixed[k]["size"])
+            rest -= part
+            assert mixed[k].taken == passes * mixed[k]["size"] + part

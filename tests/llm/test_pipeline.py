@@ -29,3 +29,13 @@ def test_each_stage_keeps_what_it_should(spark, scratch_dir):
     assert seen[2] == Counter([*clean, 300, 303])
     assert set(seen[3]) <= set(seen[2]) and set(seen[4]) == set(seen[3])
     assert corpus_pipeline.run(spark, scratch_dir).agg({"length": "sum"}).first()[0] == docs.agg({"length": "sum"}).first()[0]
+
+
+def test_language_stage_fills_in_labels_and_keeps_unlabelled_corpora(spark, scratch_dir):
+    texts = {"aa": "kalo miten urka", "bb": "schoei ndein tenüb"}
+    rows = [(k, texts[lang], lang if k % 3 else None) for k, lang in enumerate(["aa", "bb"] * 20)] + [(99, "1 2 3", "aa"), (100, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.in_known_languages(spark, docs, scratch_dir).collect()}
+    assert got == {k: ["aa", "bb"][k % 2] for k in range(40)}
+    bare = docs.selectExpr("doc_id", "text", "CAST(NULL AS STRING) AS lang")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.in_known_languages(spark, bare, scratch_dir).collect()} == dict.fromkeys(range(40))

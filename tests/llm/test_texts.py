@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tallyfeed.llm.languages import label_languages, learn_languages
-from tallyfeed.llm.notices import PHRASES, find_notices
+from tallyfeed.llm.languages import SWITCH, LanguageModel, label_languages, learn_languages
+from tallyfeed.llm.notices import NOTICES, PHRASES, Notice, find_notices, word_line
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -84,6 +87,35 @@ def test_languages_of_unseen_texts(spark):
     assert len(got) == 6 and "bb" in (got[4].lang_pred, got[5].lang_pred)
 
 
+def test_path_is_the_best_of_all_paths():
+    model = LanguageModel([(lang, k, 1) for k, lang in enumerate("abc")])
+    rng = np.random.default_rng(4)
+    for n in range(400):
+        scores = rng.normal(size=(rng.integers(1, 7), 3)) * rng.choice([2, 10, 30])
+        if n % 2:
+            # Two halves in different languages, with a third that is never far behind.
+            scores = np.where(np.arange(len(scores))[:, None] * 2 < len(scores), [5, -5, 0], [-5, 5, 0]) + scores / 20
+        worth = lambda path: scores[np.arange(len(path)), path].sum() - SWITCH * np.count_nonzero(np.diff(path))
+        best = max(worth(np.array(p)) for p in itertools.product(range(3), repeat=len(scores)))
+        assert worth(model.path(scores)) == pytest.approx(best)
+
+
+def test_seeds_find_what_whole_patterns_find():
+    """The misspellings are made for the test. Every notice is also searched as a whole pattern at every place."""
+    rng = random.Random(12)
+    notices = [Notice(text, label) for text, label in NOTICES.items()]
+    for _ in range(300):
+        notice = rng.choice(notices)
+        letters = list(notice.line.decode().strip())
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choices("aeinrst", k=rng.randint(0, 1))
+        line = word_line(f"some {''.join(letters)} words".encode())
+        seeded = any(True for _ in notice.spans(line))
+        whole = [m for at in range(len(line)) if (m := notice.pattern.match(line, at)) and (sum(m.fuzzy_counts) < 2 or m.group().startswith(notice.firsts))]
+        assert seeded == bool(whole), line
+
+
 def test_without_labels_or_rows(spark, no_docs, odd_docs):
     nothing = learn_languages(no_docs)
     assert {r.lang_pred for r in label_languages(odd_docs, nothing).collect()} == {"und"}
