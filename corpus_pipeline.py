@@ -22,10 +22,17 @@ from tallyfeed.sources.tables import read_table
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labels of ``docs`` know; those without a letter go."""
+    """Documents with their language in ``lang``, found by the labels of others where it is null; those without a letter go.
+
+    If no document has a label, ``lang`` stays null.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Whole rows travel as the key, so that they need not be joined again.
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return label_languages(rows, learn_languages(docs)).where("lang_pred <> 'und'").select("doc_id.*")
+    found = label_languages(rows, model).where("lang_pred <> 'und'").select("doc_id.*", "lang_pred")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def _rows_and_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
