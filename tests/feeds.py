@@ -24,13 +24,10 @@ def messages(spark: SparkSession, lines: list[str], first_seq: int = 100, topic:
     return spark.createDataFrame(rows, MESSAGE_DDL)
 
 
-def reference_lines() -> list[str]:
-    """Three programs, one season, ten episodes: odd episodes rate 8/6/4, even 7/5/3."""
-    out = []
-    for program, odd, even in (("a", 8, 7), ("b", 6, 5), ("c", 4, 3)):
-        for ep in range(1, 11):
-            out.append(f"{program},1,{ep},{odd if ep % 2 else even}")
-    return out
+def three_programs() -> list[str]:
+    """Made-up ratings of three programs in one season each."""
+    ratings = {"Harbour Lights": (9, 7, 8, 6), "Night Bus": (5, 10, 5), "Old Maps": (4, 6)}
+    return [f"{program},1,{episode},{rating}" for program, all_of_it in ratings.items() for episode, rating in enumerate(all_of_it, 1)]
 
 
 def write_feed(

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feeds import SNAPSHOT_DDL, messages, reference_lines
+from feeds import SNAPSHOT_DDL, messages, three_programs
 from tallyfeed.operators import keyed, reports, series
 from tallyfeed.operators.messages import parse_records
 
@@ -11,16 +11,15 @@ def table_of(spark, lines, first_seq=100):
     return keyed.latest_by_key(parse_records(messages(spark, lines, first_seq)))
 
 
-def test_reference_feed_totals_labels_and_series(spark):
-    table = table_of(spark, reference_lines())
+def test_totals_labels_and_series(spark):
+    table = table_of(spark, three_programs())
     totals = [tuple(r) for r in reports.sorted_program_totals(table).collect()]
-    assert totals == [("a", 75), ("b", 55), ("c", 35)]
-    labels = {r["program"]: r["label"] for r in reports.labelled_shares(table).collect()}
-    assert labels == {"a": "a(45%)", "b": "b(33%)", "c": "c(21%)"}
-    assert reports.grand_total(table).first()[0] == 165
+    assert totals == [("Harbour Lights", 30), ("Night Bus", 20), ("Old Maps", 10)]
+    labels = [r["label"] for r in reports.labelled_shares(table).orderBy("program").collect()]
+    assert labels == ["Harbour Lights(50%)", "Night Bus(33%)", "Old Maps(17%)"]
+    assert reports.grand_total(table).first()[0] == 60
     pts = {r["program"]: [tuple(p) for p in r["points"]] for r in series.program_series(table).collect()}
-    assert [e for e, _ in pts["a"]] == list(range(1, 11))
-    assert pts["c"][-1] == (10, 3)
+    assert pts["Night Bus"] == [(1, 5), (2, 10), (3, 5)] and [e for e, _ in pts["Harbour Lights"]] == [1, 2, 3, 4]
 
 
 def test_corrections_and_seasons(spark):
