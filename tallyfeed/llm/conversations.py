@@ -172,15 +172,15 @@ def cheapest_edits(faults: DataFrame, block: int | None = None) -> DataFrame:
     blocks = stored(blocks, "turns")
 
     # One conversation's lists hold a few numbers per block, so they are as short as a block.
-    costs = F.udf(block_costs, "array<array<long>>")("codes")
+    costs = F.udf(block_costs, "array<array<long>>", useArrow=False)("codes")
     chains = blocks.select("conv", "block", costs.alias("costs")).groupBy("conv").agg(sorted_list("block", "costs")["costs"].alias("chain"))
-    behind = F.udf(costs_behind, "array<array<long>>")("chain")
+    behind = F.udf(costs_behind, "array<array<long>>", useArrow=False)("chain")
     after = chains.select("conv", F.size("chain").alias("_blocks"), F.posexplode(behind).alias("block", "after"))
     walks = F.udf(lambda codes, after, last: walk(codes, tuple(after), last), "array<struct<state int, edits array<string>>>")
     walked = blocks.join(after, ["conv", "block"]).select("conv", "block", walks("codes", "after", F.col("block") == F.col("_blocks") - 1).alias("walks"))
     walked = stored(walked, "walks")
     exits = walked.groupBy("conv").agg(sorted_list("block", F.col("walks.state").alias("state"))["state"].alias("exits"))
-    states = exits.select("conv", F.posexplode(F.udf(states_before, "array<int>")("exits")).alias("block", "state"))
+    states = exits.select("conv", F.posexplode(F.udf(states_before, "array<int>", useArrow=False)("exits")).alias("block", "state"))
     edits = F.posexplode(F.element_at("walks", F.col("state") + 1)["edits"]).alias("_at", "edits")
     chosen = walked.join(states, ["conv", "block"]).select("conv", "block", edits)
     return chosen.select("conv", (F.col("block") * block + F.col("_at")).alias("place"), "edits")
