@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("program", "season", "episode")
@@ -105,3 +105,23 @@ def changed_keys(base: DataFrame, records: DataFrame) -> DataFrame:
     cmp = compare_with_base(base, records)
     changed = (~F.col("in_base")) | (~F.col("rating").eqNullSafe(F.col("old_rating")))
     return cmp.where(changed).select(*KEY, F.col("old_rating"), F.col("rating").alias("new_rating"))
+
+
+def without(base: DataFrame, records: DataFrame, withdrawn: Column) -> DataFrame:
+    """Per key, the row that wins once the ``withdrawn`` records are gone, beside the one that won with them.
+
+    Columns: keys, ``rating`` and ``seq`` (null if no row is left), ``old_rating``, and
+    ``lost``, whether the winner was withdrawn. One aggregation, no join.
+    """
+    rows = base.select(*KEY, "rating", ORDER, F.lit(True).alias("_stays")).unionByName(
+        records.select(*KEY, "rating", ORDER, (~withdrawn).alias("_stays"))
+    )
+    left = F.when(F.col("_stays"), F.col(ORDER))
+    winners = rows.groupBy(*KEY).agg(
+        F.max_by("rating", left).alias("rating"),
+        F.max(left).alias("_left"),
+        F.max_by("rating", ORDER).alias("old_rating"),
+        F.max(ORDER).alias("_last"),
+    )
+    lost = F.col("_left").isNull() | (F.col("_left") < F.col("_last"))
+    return winners.select(*KEY, "rating", F.col("_left").alias(ORDER), "old_rating", lost.alias("lost"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.config import stored
 from tallyfeed.functions import records as R
 from tallyfeed.functions.calendar import utc_day
 from tallyfeed.operators.messages import valid_flag
@@ -120,3 +121,43 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min("file_name").alias("first_file"))
         .where(F.col("occurrences") >= 2)
     )
+
+
+def missing_lines(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Lines without a message of their own: of a value with n lines and m messages, the last n - m lines.
+
+    ``messages`` are those of one topic and may hold copies. Only lines whose value
+    was published for some of them have to be put in order.
+    """
+    columns = ("file_name", "line_no", "value")
+    sent = messages.groupBy("value").agg(F.count_distinct("seq").alias("_sent"))
+    wanted = lines.groupBy("value").agg(F.count(F.lit(1)).alias("_lines"))
+    short = wanted.join(sent, "value", "left").where("_sent IS NULL OR _sent < _lines").select("value", "_sent")
+    candidates = stored(lines.select(*columns).join(short, "value"), "unpublished")
+    in_order = ordered_scan(candidates.where("_sent IS NOT NULL"), ["file_name", "line_no"], [("count", None, "_before")], ["value"])
+    return candidates.where("_sent IS NULL").select(*columns).unionByName(in_order.where("_before >= _sent").select(*columns))
+
+
+def producer_delivery(log: DataFrame, producers: DataFrame) -> DataFrame:
+    """Per producer, what became of its sends.
+
+    ``producers`` names the producer and the number of the send for each ``seq``.
+    Returns the number of sends, of numbers in between that never arrived (lost), of
+    messages that repeat a send (retries), of log rows that repeat a message
+    (replays), and of sends that arrived before one with a smaller number.
+
+    Messages are reduced to sends before they are put in order, and the order is
+    scanned in slices, so a producer with most of the traffic is spread over many tasks.
+    """
+    messages = log.groupBy("seq").agg((F.count(F.lit(1)) - 1).alias("_again")).join(producers, "seq")
+    sends = messages.groupBy("producer_id", "send_no").agg(
+        F.min("seq").alias("_arrived"), (F.count(F.lit(1)) - 1).alias("_retries"), F.sum("_again").alias("_replays")
+    )
+    scanned = ordered_scan(sends, ["send_no"], [("max", "_arrived", "_latest")], ["producer_id"])
+    return scanned.groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("sends"),
+        (F.max("send_no") - F.min("send_no") + 1 - F.count(F.lit(1))).alias("lost"),
+        F.sum("_retries").alias("retries"),
+        F.sum("_replays").alias("replays"),
+        F.count(F.when(F.col("_arrived") < F.col("_latest"), 1)).alias("out_of_order"),
+    )

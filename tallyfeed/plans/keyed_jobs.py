@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.config import new_work_dir
+from tallyfeed.config import new_work_dir, stored
 from tallyfeed.operators import keyed
 from tallyfeed.operators.messages import distinct_messages, rejects, repair
 from tallyfeed.operators.ordered import middle_value
@@ -112,3 +112,16 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = store.read_base(spark).select("seq", F.lit(True).alias("_won"))
     status = F.when(~F.col("repaired"), "rejected").when(F.col("_won"), "applied").otherwise("superseded")
     return tried.join(winners, "seq", "left").select("seq", "value", status.alias("status"), *keyed.KEY, "rating")
+
+
+def undo_backfill(spark: SparkSession, data_dir: str, topic: str = BACKFILL_TOPIC) -> DataFrame:
+    """Writes the keyed table as if ``topic`` had sent nothing and tells which keys that changes.
+
+    A key whose row came from the topic gets back the latest of its other rows, or goes if it has none.
+    """
+    records = common.records(spark, data_dir, keep=("seq", "topic"))
+    rows = stored(keyed.without(common.snapshot_rows(spark, data_dir), records, F.col("topic") == topic), "withdrawn")
+    store = KeyedStore(new_work_dir(spark, "undone") + "/table")
+    store.write_base(keyed.table_rows(rows.where("seq IS NOT NULL")))
+    action = F.when(F.col("seq").isNull(), "deleted").otherwise("restored")
+    return rows.where("lost").select(*keyed.KEY, F.col("old_rating").alias("removed_rating"), action.alias("action"), "rating", "seq")

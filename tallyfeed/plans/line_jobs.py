@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.config import new_work_dir
+from tallyfeed.config import new_work_dir, stored
 from tallyfeed.functions import records as R
 from tallyfeed.operators import keyed, log_audit
 from tallyfeed.operators.messages import parse_records, rejects
@@ -43,16 +43,29 @@ def publish_line_files(spark: SparkSession, data_dir: str, topic: str = LIVE_TOP
     return read_log(spark, log_root, [topic]).select("seq", "key", "value")
 
 
-def append_lines_to_log(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC) -> DataFrame:
-    """Publishes every line behind the topic's last messages, so that consumers can resume and measure lag on them."""
-    log_root = new_work_dir(spark, "appended-log")
-    log = tables.messages(spark, data_dir)
+def publish_behind(log: DataFrame, lines: DataFrame, topic: str) -> str:
+    """Publishes lines, numbered from 0 as ``seq``, behind the last messages of ``log``; returns the folder that holds them."""
+    log_root = new_work_dir(log.sparkSession, "appended-log")
     next_seq = log.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
-    lines = numbered_lines(spark, data_dir).withColumn("seq", F.col("seq") + next_seq)
+    lines = lines.withColumn("seq", F.col("seq") + next_seq)
     publish(continue_partitions(line_messages(lines, topic), log.where(F.col("topic") == topic)), log_root)
+    return log_root
+
+
+def append_lines_to_log(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Publishes every line behind the topic's last messages, so that consumers can resume and measure lag on them."""
+    log_root = publish_behind(tables.messages(spark, data_dir), numbered_lines(spark, data_dir), topic)
     return read_log(spark, log_root, [topic]).select("seq", "topic", "topic_partition", "msg_offset", "key", "value")
 
 
+def publish_missing_lines(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC) -> DataFrame:
+    """Publishes the lines that the topic lacks, after a publish that broke off or lost messages, and returns them."""
+    log = tables.messages(spark, data_dir)
+    missing = stored(log_audit.missing_lines(tables.lines(spark, data_dir), log.where(F.col("topic") == topic)), "missing-lines")
+    publish_behind(log, number_lines(missing), topic)
+    return missing
+
+
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(tables.lines(spark, data_dir), keep=("file_name", "line_no"))
 

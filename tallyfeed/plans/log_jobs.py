@@ -9,6 +9,7 @@ from tallyfeed.config import new_work_dir, stored
 from tallyfeed.operators import approx, history, log_audit, trends, variants
 from tallyfeed.operators.messages import distinct_messages, rejects, split_raw
 from tallyfeed.plans import common
+from tallyfeed.sources import tables
 
 
 def split_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.producer_retries(distinct_messages(common.log(spark, data_dir)))
 
 
+def audit_producer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer, how many sends were lost, written twice, out of order or read again."""
+    return log_audit.producer_delivery(common.log(spark, data_dir), tables.producers(spark, data_dir))
+
+
 def replayed_message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.replayed_rows(common.log(spark, data_dir))
 

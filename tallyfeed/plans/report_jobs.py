@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.operators import approx, keyed, reports, series, similar, trends
+from tallyfeed.operators import approx, effects, keyed, reports, series, similar, trends
 from tallyfeed.operators.messages import distinct_messages, split_raw
 from tallyfeed.plans import common
 from tallyfeed.plans.keyed_jobs import ingest_message_log
@@ -125,6 +125,11 @@ def similar_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_programs(common.current_table(spark, data_dir))
 
 
+def program_and_episode_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating beside what its program alone, and its program and episode number together, let expect."""
+    return effects.program_and_episode_effects(common.current_table(spark, data_dir))
+
+
 @dataclass
 class RatingsReport:
     """What an end-to-end run produced.

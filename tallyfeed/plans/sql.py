@@ -1,9 +1,10 @@
 """SQL statements of job results, used by the tests as an independent check.
 
 Each statement is DuckDB SQL over views named after the feed's tables
-(rating_messages, rating_snapshot, rating_lines, consumer_offsets) and
-states what the job of the same name returns. Jobs whose result is an
-estimate or a random sample have no statement; their tests check bounds.
+(rating_messages, rating_snapshot, rating_lines, consumer_offsets,
+message_producers) and states what the job of the same name returns. Jobs whose
+result is an estimate, a random sample or the solution of equations have no
+statement; their tests check them otherwise.
 """
 
 from __future__ import annotations
@@ -428,6 +429,31 @@ shared AS (
 SELECT program_a, program_b, shared, shared / (a.n + b.n - shared) AS similarity
 FROM shared JOIN sizes a ON a.program = program_a JOIN sizes b ON b.program = program_b
 WHERE shared / (a.n + b.n - shared) >= 0.2""",
+    "undo_backfill": _with(MESSAGE_CTES) + """
+, remaining AS (
+  SELECT program, season, episode, rating, seq FROM (
+    SELECT program, season, episode, rating, seq FROM snap
+    UNION ALL SELECT program, season, episode, rating, seq FROM recs WHERE topic <> 'ratings-backfill')
+  QUALIFY row_number() OVER (PARTITION BY program, season, episode ORDER BY seq DESC) = 1)
+SELECT program, season, episode, kt.rating AS removed_rating,
+       CASE WHEN r.seq IS NULL THEN 'deleted' ELSE 'restored' END AS action, r.rating, r.seq
+FROM kt SEMI JOIN (SELECT seq FROM recs WHERE topic = 'ratings-backfill') b ON kt.seq = b.seq
+LEFT JOIN remaining r USING (program, season, episode)""",
+    "publish_missing_lines": """
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY file_name, line_no) AS place FROM rating_lines),
+sent AS (SELECT value, count(DISTINCT seq) AS messages FROM rating_messages WHERE topic = 'ratings' GROUP BY value)
+SELECT file_name, line_no, value FROM numbered LEFT JOIN sent USING (value) WHERE place > coalesce(messages, 0)""",
+    "audit_producer_delivery": """
+WITH found AS (
+  SELECT producer_id, send_no, seq, count(*) AS n FROM rating_messages JOIN message_producers USING (seq) GROUP BY ALL),
+sends AS (SELECT producer_id, send_no, min(seq) AS arrived, count(*) AS messages, sum(n) AS n FROM found GROUP BY ALL),
+placed AS (
+  SELECT *, max(arrived) OVER (
+    PARTITION BY producer_id ORDER BY send_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM sends)
+SELECT producer_id, count(*) AS sends, max(send_no) - min(send_no) + 1 - count(*) AS lost,
+       CAST(sum(messages - 1) AS BIGINT) AS retries, CAST(sum(n - messages) AS BIGINT) AS replays,
+       count(*) FILTER (arrived < latest) AS out_of_order
+FROM placed GROUP BY producer_id""",
     "run_line_file_report": _with(LINE_CTES) + """
 SELECT program, total, pct,
        CASE WHEN pct IS NOT NULL THEN program || '(' || CAST(CAST(round(pct) AS BIGINT) AS VARCHAR) || '%)' END AS label

@@ -2,8 +2,9 @@
 
 A feed folder holds one Parquet file or directory per table, named
 ``<table>.parquet``: the message log ``rating_messages``, the incoming line
-files ``rating_lines``, the stored keyed table ``rating_snapshot`` and the
-consumer commit history ``consumer_offsets``.
+files ``rating_lines``, the stored keyed table ``rating_snapshot``, the
+consumer commit history ``consumer_offsets`` and the senders of the messages
+``message_producers``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ MESSAGES = "rating_messages"
 LINES = "rating_lines"
 SNAPSHOT = "rating_snapshot"
 OFFSETS = "consumer_offsets"
+PRODUCERS = "message_producers"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +44,8 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumer commits: group_id, topic, topic_partition, next_offset, committed_at, metadata."""
     return read_table(spark, data_dir, OFFSETS)
+
+
+def producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sent each message: seq, producer_id, send_no."""
+    return read_table(spark, data_dir, PRODUCERS)

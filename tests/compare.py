@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("rating_messages", "rating_snapshot", "rating_lines", "consumer_offsets")
+TABLES = ("rating_messages", "rating_snapshot", "rating_lines", "consumer_offsets", "message_producers")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
