@@ -6,6 +6,9 @@ that one's sign, so close vectors tend to agree. Several such hashes make a
 bucket, and several tables of buckets make a miss unlikely. Besides its own
 bucket, a vector also enters those where one hash takes its second choice.
 Vectors that share a bucket are compared exactly.
+
+The more vectors there are, the more hashes make a bucket, so that vectors which
+have nothing in common seldom meet, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -19,11 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfeed.llm.components import connected_components
-from tallyfeed.llm.frames import in_blocks, roots, runs, stored, together
+from tallyfeed.llm.frames import in_blocks, roots, stored, together, whole_runs
 
-TABLES = 10
-HASHES = 3
+# Tables of buckets by the number of hashes that make a bucket. With these, 97 of 100 pairs
+# or more are found at a cosine of 0.95 and 64 numbers a vector, and nearly all above it.
+TABLES = {3: 10, 4: 10, 5: 16}
 BLOCK_ROWS = 700
+# Buckets up to this size are compared together, larger ones by a matrix product each.
+SMALL_BUCKET = 48
+
+
+def hashes_for(rows: int, width: int) -> int:
+    """How many hashes make a bucket, so that there are at least 256 buckets for each of ``rows``, if TABLES goes that far."""
+    sides = 2 << max(1, (width - 1).bit_length())
+    return next((h for h in sorted(TABLES) if sides**h >= 256 * rows), max(TABLES))
 
 
 def _rotated(x: np.ndarray, seed: int) -> np.ndarray:
@@ -41,7 +53,7 @@ def _rotated(x: np.ndarray, seed: int) -> np.ndarray:
     return x
 
 
-def buckets(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES) -> np.ndarray:
+def buckets(vectors: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     """Bucket numbers of shape (vectors, tables, 1 + hashes): the own bucket, then the second choices."""
     n, width = vectors.shape
     d = 1 << max(1, (width - 1).bit_length())
@@ -83,28 +95,49 @@ def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = TABLES, hashes: int = HASHES) -> DataFrame:
+def _close_pairs(x: np.ndarray, starts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors, in the same run of rows, whose cosine is at least ``least``; runs begin at ``starts``."""
+    sizes = np.diff(np.append(starts, len(x)))
+    found = []
+    for start, size in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
+        part = x[start : start + size]
+        found.append(np.argwhere(np.triu(part @ part.T >= least, 1)) + start)
+    # In small runs, each row is paired with the next one, then with the one after it, and so on.
+    ends = np.repeat(np.where(sizes > SMALL_BUCKET, 0, starts + sizes), sizes)
+    rows = np.arange(len(x))
+    for step in range(1, int(min(sizes.max(), SMALL_BUCKET))):
+        rows = rows[rows + step < ends[rows]]
+        near = rows[np.einsum("ij,ij->i", x[rows], x[rows + step]) >= least]
+        found.append(np.stack([near, near + step], axis=1))
+    pairs = np.concatenate(found) if found else np.zeros((0, 2), "i8")
+    return pairs[:, 0], pairs[:, 1]
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Links rows of ``vectors`` (vec_id, embedding) whose cosine is at least ``least``.
 
     Returns per row vec_id, n_links (other rows linked directly), component_id
     (smallest vec_id reachable, its own included) and kept (vec_id = component_id).
     Vectors that are null, empty, zero or not finite link with nothing, nor do
     vectors of different lengths. Equal vectors are compared as one. Every link
-    returned is verified in double precision; ``tables`` and ``hashes`` set how
-    many are found. Other columns are left out.
+    returned is verified in double precision. Other columns are left out.
     """
-    number = F.col("embedding").cast("array<double>")
+    kept_as = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    number = F.col("embedding").cast(f"array<{kept_as}>")
     sound = F.forall(number, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(number, lambda v: v != 0)
     id_type = vectors.schema["vec_id"].dataType.simpleString()
     rows = vectors.select("vec_id", F.when(F.coalesce(sound, F.lit(False)), number).alias("vector"))
     same = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
+    count = vectors.count()
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("vector").value_lengths().to_numpy()
             for width in np.unique(lengths):
                 part = batch.take(pa.array(np.flatnonzero(lengths == width)))
-                keys = buckets(_unit(_matrix(part.column("vector"))), tables, hashes).reshape(len(part), -1)
+                hashes = hashes_for(count, int(width))
+                keys = buckets(_unit(_matrix(part.column("vector"))), TABLES[hashes], hashes).reshape(len(part), -1)
                 lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype="i4") * keys.shape[1], keys.ravel())
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "buckets"])
 
@@ -112,25 +145,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, tables: int = TABLES,
     classes = stored(same.mapInArrow(place, schema).withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["bucket", "lo", "hi"]):
-            node, copies, block = (table.column(c).to_numpy() for c in ("node", "copies", "block"))
-            x = _unit(_matrix(table.column("vector")))
-            near = np.triu(x @ x.T >= least, 1)
-            if table.column("lo")[0] != table.column("hi")[0]:
-                near &= block[:, None] != block[None, :]
-            i, j = np.nonzero(near)
-            if not len(i):
-                continue
-            # Pairs that meet in several buckets count in the first one only.
-            keys = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(node), tables, hashes + 1)
-            bucket, own = table.column("bucket")[0].as_py(), []
-            for part in range(0, len(i), 1 << 16):
-                own.append(_first_meeting(keys[i[part : part + (1 << 16)]], keys[j[part : part + (1 << 16)]]) == bucket)
-            i, j = i[np.concatenate(own)], j[np.concatenate(own)]
-            if not len(i):
-                continue
-            links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
-            root, at = roots(len(node), i, j), np.flatnonzero(links)
+        for table in whole_runs(batches, ["bucket", "lo", "hi"]):
+            lengths = table.column("vector").combine_chunks().value_lengths().to_numpy()
+            for width in np.unique(lengths):
+                yield from linked(table.filter(pa.array(lengths == width)), hashes_for(count, int(width)))
+
+    def linked(table: pa.Table, hashes: int) -> Iterator[pa.RecordBatch]:
+        node, copies, block, bucket, lo, hi = (table.column(c).to_numpy() for c in ("node", "copies", "block", "bucket", "lo", "hi"))
+        begins = (np.diff(bucket) != 0) | (np.diff(lo) != 0) | (np.diff(hi) != 0)
+        i, j = _close_pairs(_unit(_matrix(table.column("vector"))), np.append(0, np.flatnonzero(begins) + 1), least)
+        wanted = (lo[i] == hi[i]) | (block[i] != block[j])
+        i, j = i[wanted], j[wanted]
+        # Pairs that meet in several buckets count in the first one only.
+        keys = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(node), TABLES[hashes], hashes + 1)
+        own = np.zeros(len(i), bool)
+        for part in range(0, len(i), 1 << 16):
+            some = slice(part, part + (1 << 16))
+            own[some] = _first_meeting(keys[i[some]], keys[j[some]]) == bucket[i[some]]
+        i, j = i[own], j[own]
+        links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
+        root, at = roots(len(node), i, j), np.flatnonzero(links)
+        if len(at):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[at]), pa.array(node[root[at]]), pa.array(links[at].astype("i8"))], ["a", "b", "links"]
             )
