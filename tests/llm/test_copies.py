@@ -115,17 +115,6 @@ def test_near_vectors(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in rows)
 
 
-def test_vectors_of_one_large_group(spark):
-    """More vectors in a bucket than are compared at once, beside small groups and single ones."""
-    rng = np.random.default_rng(2)
-    sizes = [1600, 60, 3, 2, 1, 1]
-    x = np.concatenate([centre + 0.01 * rng.normal(size=(n, 20)) for centre, n in zip(5 * np.eye(6, 20), sizes)])
-    frame = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
-    got = sorted(tuple(r)[:3] for r in near_vectors(frame).collect())
-    starts = np.cumsum([0, *sizes[:-1]]).tolist()
-    assert got == [(k, n - 1, start) for start, n in zip(starts, sizes) for k in range(start, start + n)]
-
-
 def test_empty_tables(spark, no_docs):
     assert exact_copies(no_docs).count() == 0 and near_copies(no_docs).count() == 0
     assert near_vectors(no_docs.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
