@@ -63,6 +63,30 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Batches sorted by ``keys`` (long columns), cut anew so that no run of equal keys is divided.
+
+    Many short runs come in one table, so that they can be worked on together.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys], axis=1)
+        starts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        cut = int(starts[-1]) if len(starts) else 0
+        if held and (cut or (values[0] != last).any()):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+        last = values[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def in_blocks(entries: DataFrame, key: str, item: str, rows: int) -> DataFrame:
     """Deals the entries of each key into pairs of blocks that can be compared apart.
 
