@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.functions import records as R
+from tallyfeed.operators.messages import with_fields
+
 KEY = ("program", "season", "episode")
 VALUES = ("rating",)
 ORDER = "seq"
@@ -36,6 +39,21 @@ def latest_by_key(
     return rows.groupBy(*keys).agg(*aggs).select(*keys, *values, order)
 
 
+def latest_and_rejected(log: DataFrame) -> DataFrame:
+    """The latest valid record of each key and every message that fails validation, in one pass over the log.
+
+    Columns: those of the keyed table, ``value`` and ``reason``. Both are null for
+    records. In rejected messages, one row per ``seq``, only ``seq`` and these two count.
+    """
+    rejected = F.col("reason").isNotNull()
+    staged = with_fields(log.select(ORDER, "value")).select(
+        *R.typed_columns(F.col("_fields")), ORDER, "reason",
+        F.when(rejected, F.col(ORDER)).alias("rejected"), F.when(rejected, F.col("value")).alias("value"),
+    )
+    # Texts are grouping columns, as aggregates of texts would sort every row.
+    return latest_by_key(staged, (*KEY, "rejected", "value", "reason")).select(*TABLE_COLUMNS, "value", "reason")
+
+
 def table_rows(df: DataFrame, keys: Sequence[str] = KEY, values: Sequence[str] = VALUES, order: str = ORDER) -> DataFrame:
     """Just the key, value and order columns, in table order."""
     return df.select(*keys, *values, order)

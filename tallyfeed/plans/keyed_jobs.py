@@ -17,17 +17,17 @@ from tallyfeed.streaming.store import KeyedStore
 
 
 def ingest_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies the whole log to the stored table and writes the result.
+    """Applies the whole log to the stored table and writes the result. The log is read and validated once.
 
     Invalid messages are written to a quarantine folder beside the table,
     with their seq and first reason; the returned DataFrame reads the
     written table.
     """
     root = new_work_dir(spark, "ingest")
-    log = common.log(spark, data_dir)
-    rejects(log).dropDuplicates(["seq"]).write.parquet(f"{root}/quarantine")
+    outcome = stored(keyed.latest_and_rejected(common.log(spark, data_dir)), "ingest-outcome")
+    outcome.where("reason is not null").select("seq", "value", "reason").write.parquet(f"{root}/quarantine")
     store = KeyedStore(f"{root}/table")
-    store.write_base(common.current_table(spark, data_dir))
+    store.write_base(keyed.keyed_table(common.snapshot_rows(spark, data_dir), outcome.where("reason is null")))
     return store.read_base(spark)
 
 

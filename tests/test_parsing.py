@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feeds import messages
+from tallyfeed.operators.keyed import latest_and_rejected
 from tallyfeed.operators.messages import parse_records, parse_records_strict, rejects, split_raw
 
 # Edge cases of the record format: (line, raw split ok, typed ok).
@@ -70,3 +71,16 @@ def test_strict_parse_stops_on_bad_value(spark):
     with pytest.raises(Exception, match="invalid record"):
         parse_records_strict(df).collect()
     assert parse_records_strict(df.where(F.col("seq") == 100)).count() == 1
+
+
+def test_latest_and_rejected_in_one_pass(spark):
+    """Made-up lines: corrections, copies of messages, a repeated bad line, and programs without a name."""
+    lines = ["a,1,1,5", "a,1,1", "a,1,1,7", "a,1,1", "b,x,1,5", ",1,1,3", "", "a,1,2,99999999999", "b,1,1,+4,,"]
+    log = messages(spark, lines)
+    got = latest_and_rejected(log.union(log.where("seq % 2 = 0"))).collect()
+    assert sorted(tuple(r)[:5] for r in got if r.reason is None) == [("", 1, 1, 3, 105), ("a", 1, 1, 7, 102), ("b", 1, 1, 4, 108)]
+    assert all(r.value is None for r in got if r.reason is None)
+    assert sorted((r.seq, r.value, r.reason) for r in got if r.reason) == [
+        (101, "a,1,1", "too_few_fields"), (103, "a,1,1", "too_few_fields"), (104, "b,x,1,5", "bad_season"),
+        (106, "", "too_few_fields"), (107, "a,1,2,99999999999", "bad_rating"),
+    ]
