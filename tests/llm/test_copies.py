@@ -5,13 +5,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tallyfeed.llm.components import connected_components
 from tallyfeed.llm.exact_copies import exact_copies
 from tallyfeed.llm.fingerprints import linked_prints, near_copies
-from tallyfeed.llm.vector_links import near_vectors
+from tallyfeed.llm.vector_links import TABLES, buckets, may_link, met_before, near_vectors, short_codes
 
 
 def lower(text: str | None) -> str:
@@ -115,6 +116,43 @@ def test_near_vectors(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in rows)
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 64, 100])
+def test_short_codes_miss_no_link(width):
+    """In small and large runs, each vector with a close one is kept; of unrelated wide ones, few are."""
+    rng = np.random.default_rng(width)
+    x = unit(rng.normal(size=(600, width)))
+    x[1::2] = unit(x[::2] + rng.random((300, 1)) * unit(rng.normal(size=(300, width))))
+    starts = np.array([0, 2, 4, 10, 40, 300, 599])
+    run = np.searchsorted(starts, np.arange(600), "right")
+    linked = ((x @ x.T >= 0.95) & (run[:, None] == run) & ~np.eye(600, dtype=bool)).any(axis=1)
+    kept = may_link(short_codes(x), starts, 0.95)
+    assert kept[linked].all() and not kept[599]
+    unrelated = short_codes(unit(rng.normal(size=(600, width))))
+    assert width < 64 or may_link(unrelated, np.arange(0, 600, 2), 0.95).mean() < 0.02
+
+
+def test_earlier_meetings():
+    keys = np.random.default_rng(4).integers(0, 4000, (40, 50))
+    for bucket in (0, 1, 2000, 4000):
+        met = met_before(keys, bucket)
+        for i in range(40):
+            for j in range(i):
+                assert met[i, j] == bool({k for k in keys[i] if k < bucket} & set(keys[j]))
+
+
+@pytest.mark.parametrize("hashes", TABLES)
+def test_buckets_find_pairs_at_the_limit(hashes):
+    rng = np.random.default_rng(hashes)
+    a, other = unit(rng.normal(size=(1000, 64))), rng.normal(size=(1000, 64))
+    other = unit(other - (other * a).sum(axis=1, keepdims=True) * a)
+    left, right = (buckets(v, TABLES[hashes], hashes) for v in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * other))
+    assert (left[:, :, :, None] == right[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.99
+
+
 def test_vectors_of_one_large_group(spark):
     """More vectors in a bucket than are compared at once, beside small groups and single ones."""
     rng = np.random.default_rng(2)
