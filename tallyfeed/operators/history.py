@@ -6,13 +6,16 @@ busy key over many tasks instead of sorting it in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfeed.functions.calendar import utc_day
 from tallyfeed.operators.keyed import KEY
 from tallyfeed.operators.ordered import ordered_scan
 
+# Records from which on a key is spread over several tasks.
+BUSY = 1_000_000
+
 
 def rating_history(records: DataFrame) -> DataFrame:
     """Every distinct version of every key in arrival order, with version number and final flag.
@@ -57,7 +60,24 @@ def corrections_by_day(base: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def rating_changes(before: DataFrame, records: DataFrame) -> DataFrame:
+def _with_previous(records: DataFrame, busy: int) -> DataFrame:
+    """Adds ``_prev`` and ``_prev_seq``, the rating and seq of the key's record before; null for its first.
+
+    A key with more than ``busy`` records is put in order by many tasks, the others by one each.
+    """
+    in_order = Window.partitionBy(*KEY).orderBy("seq")
+    alone = lambda rows: rows.select("*", *(F.lag(c).over(in_order).alias(to) for c, to in (("rating", "_prev"), ("seq", "_prev_seq"))))
+    counts = records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy)
+    keys = counts.select(*KEY).collect()
+    if not keys:
+        return alone(records)
+    found = F.broadcast(records.sparkSession.createDataFrame(keys, records.select(*KEY).schema))
+    scans = [("last", "rating", "_prev"), ("last", "seq", "_prev_seq")]
+    spread = ordered_scan(records.join(found, list(KEY), "left_semi"), ["seq"], scans, group_cols=KEY)
+    return alone(records.join(found, list(KEY), "left_anti")).unionByName(spread)
+
+
+def rating_changes(before: DataFrame, records: DataFrame, busy: int = BUSY) -> DataFrame:
     """The records that add a key or change its rating when applied in ``seq`` order.
 
     ``before`` is the keyed table as it stands, ``records`` one row per message.
@@ -65,10 +85,11 @@ def rating_changes(before: DataFrame, records: DataFrame) -> DataFrame:
     Records that are not newer than their key's stored row change nothing.
     """
     stored = before.select(*KEY, F.col("rating").alias("_stored"), F.col("seq").alias("_stored_seq"))
-    newer = records.join(stored, list(KEY), "left").where("_stored_seq IS NULL OR seq > _stored_seq")
-    scanned = ordered_scan(newer, ["seq"], [("count", None, "_before"), ("last", "rating", "_prev")], group_cols=KEY)
-    known = (F.col("_before") > 0) | F.col("_stored_seq").isNotNull()
-    old = F.when(F.col("_before") > 0, F.col("_prev")).otherwise(F.col("_stored"))
+    scanned = _with_previous(records, busy).join(stored, list(KEY), "left").where("_stored_seq IS NULL OR seq > _stored_seq")
+    # A record before this one counts only if it was newer than the stored row, too.
+    follows = F.col("_prev_seq").isNotNull() & (F.col("_stored_seq").isNull() | (F.col("_prev_seq") > F.col("_stored_seq")))
+    known = follows | F.col("_stored_seq").isNotNull()
+    old = F.when(follows, F.col("_prev")).otherwise(F.col("_stored"))
     return (
         scanned.withColumn("action", F.when(known, "update").otherwise("insert"))
         .withColumn("old_rating", old)
