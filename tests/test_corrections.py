@@ -3,19 +3,54 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feeds import LINES_DDL, MESSAGE_DDL, T0, write_feed
-from tallyfeed.operators import effects, keyed, log_audit
+from tallyfeed.operators import effects, history, keyed, log_audit
 from tallyfeed.plans import line_jobs
 from tallyfeed.sources.topic_log import read_log
+from tallyfeed.streaming import aggregates
+from tallyfeed.streaming.aggregates import HOUR
 
 RATING_DDL = "program string, season int, episode int, rating int"
 
 
+def test_changes_and_lateness_follow_each_message_in_order(spark):
+    """Against a plain loop, with one busy key and with none; copies count once and rows move once."""
+    rng = random.Random(9)
+    hours = [rng.randint(0, 40) * 0.3 + k / 60 for k in range(300)]
+    sent = [(5 + 2 * k, f"p{min(rng.randint(0, 9), 4)},1,{rng.randint(1, 3)},{rng.randint(1, 3)}", T0 + timedelta(hours=h)) for k, h in enumerate(hours)]
+    messages = spark.createDataFrame(sent + rng.sample(sent, 40), "seq long, value string, created_at timestamp")
+    table = {(f"p{k}", 1, 2): (k, 100 * k) for k in range(5)}
+    before = spark.createDataFrame([(*key, *row) for key, row in table.items()], f"{RATING_DDL}, seq long")
+
+    want, latest = [], None
+    now, micros = dict(table), lambda at: round(at.timestamp() * 1e6)
+    for seq, value, at in sent:
+        program, season, episode, rating = value.split(",")
+        key, rating = (program, int(season), int(episode)), int(rating)
+        late = latest is not None and (micros(at) // HOUR + 1) * HOUR <= latest - HOUR
+        latest = max(latest or 0, micros(at))
+        old = now.get(key)
+        if old and seq <= old[1]:
+            continue
+        now[key] = (rating, seq)
+        if not old or old[0] != rating:
+            want.append((seq, "update" if old else "insert", old and old[0], rating, late))
+    assert any(row[-1] for row in want)
+
+    records = aggregates._dealt_by_key(aggregates.with_lateness(messages, None))
+    for busy in (30, 1000):
+        changes = history.rating_changes(before, records, busy)
+        got = changes.select("seq", "action", "old_rating", "rating", "late").collect()
+        assert sorted(map(tuple, got), key=lambda row: row[0]) == want
+    assert not any("slices" in name for name in changes.inputFiles())
+
+
 def test_published_lines_are_no_longer_missing(spark, scratch_dir, monkeypatch):
     """Of equal lines the last are missing; white space, case and empty lines count."""
     rng = random.Random(3)
