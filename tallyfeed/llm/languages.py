@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,14 @@ def count_letters(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "counter").agg(F.sum("n").alias("n"))
 
 
+class Places(dict):
+    """Numbers words from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 class LanguageModel:
     """Scores of words for each language, and the best labels of a text."""
 
@@ -110,23 +119,32 @@ class LanguageModel:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = Places()
         self.scores = np.zeros((0, len(self.languages)), "f4")
         self.letters = np.zeros(0, "i8")
 
-    def learn(self, words: set[str]) -> None:
-        """Scores words not seen before; ``keep`` bounds those remembered, not those scored."""
+    def read(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The places of each text's words in ``scores`` and ``letters``, which hold until the next call.
+
+        Words are looked up as soon as they are cut out, while they are still in the
+        processor's cache. ``keep`` bounds those remembered, not those scored.
+        """
         if len(self.place) > self.keep:
             self.clear()
-        new = sorted(words.difference(self.place))
-        if not new or not self.languages:
-            return
+        place = self.place.__getitem__
+        found = [np.array(list(map(place, WORD.findall((text or "").lower()))), "i8") for text in texts]
+        new = list(islice(self.place, len(self.letters), None))
+        if new and self.languages:
+            self.learn(new)
+        return found
+
+    def learn(self, new: list[str]) -> None:
+        """Scores the words that follow those already scored."""
         word, counter, script, letters = letter_groups(new)
         scores = np.stack([np.bincount(word, w, len(new)) for w in self.weights[counter].T], axis=1)
         scores = scores / len(SIZES) + self.foreign[script]
         scores -= scores.max(axis=1, keepdims=True)
         scores[letters == 0] = 0
-        self.place.update(zip(new, range(len(self.letters), len(self.letters) + len(new))))
         self.scores = np.concatenate([self.scores, scores.astype("f4")])
         self.letters = np.concatenate([self.letters, letters])
 
@@ -136,29 +154,28 @@ class LanguageModel:
         best = int(whole.argmax())
         # A path that never uses the best language has one stretch more than changes, so
         # another path pays only if some stretch gains more than half of what a change costs.
-        gain = np.cumsum(scores - scores[:, best : best + 1], axis=0, dtype="f8")
-        low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
+        gain = np.cumsum(np.ascontiguousarray((scores - scores[:, best : best + 1]).T), axis=1, dtype="f8")
+        low = np.minimum(np.minimum.accumulate(gain, axis=1), 0)
         if (gain - low).max(initial=0) <= SWITCH / 2:
             return np.full(len(scores), best)
         back = np.zeros(scores.shape, "i4")
         stay = list(range(scores.shape[1]))
         now = scores[0].tolist()
         for t, row in enumerate(scores[1:].tolist(), 1):
-            top = max(stay, key=now.__getitem__)
-            other = now[top] - SWITCH
+            most = max(now)
+            top, other = now.index(most), most - SWITCH
             back[t] = [k if now[k] >= other else top for k in stay]
-            now = [max(now[k], other) + row[k] for k in stay]
+            now = [(own if own >= other else other) + score for own, score in zip(now, row)]
         out = np.zeros(len(scores), "i8")
         out[-1] = max(stay, key=now.__getitem__)
         for t in range(len(scores) - 1, 0, -1):
             out[t - 1] = back[t, out[t]]
         return out
 
-    def label(self, words: list[str]) -> tuple[str, float, list[tuple[str, int, int]]]:
-        """The language with the most letters, its share of them, and all spans (language, first word, words)."""
+    def label(self, at: np.ndarray) -> tuple[str, float, list[tuple[str, int, int]]]:
+        """For a text that was read: the language with the most letters, its share of them, and all spans (language, first word, words)."""
         if not self.languages:
             return "und", 0.0, []
-        at = np.fromiter(map(self.place.__getitem__, words), "i8", len(words))
         letters = self.letters[at]
         if not letters.sum():
             return "und", 0.0, []
@@ -190,9 +207,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                texts = [WORD.findall((t or "").lower()) for t in part.column("text").to_pylist()]
-                own.learn(set().union(*texts))
-                lang, score, spans = zip(*map(own.label, texts))
+                lang, score, spans = zip(*map(own.label, own.read(part.column("text").to_pylist())))
                 spans = [[dict(zip(span.names, s)) for s in x] for x in spans]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))],

@@ -87,6 +87,16 @@ def test_languages_of_unseen_texts(spark):
     assert len(got) == 6 and "bb" in (got[4].lang_pred, got[5].lang_pred)
 
 
+def test_labels_do_not_depend_on_the_words_remembered():
+    counts = [(lang, k, 1 + (k * place) % 7) for place, lang in enumerate("abc", 1) for k in range(40)]
+    rng = random.Random(8)
+    texts = [text_in(rng, rng.choice(["aa", "bb", "cc"]), rng.randint(0, 30)) for _ in range(60)] + [None, "", "12 -"]
+    whole, forgetful = LanguageModel(counts), LanguageModel(counts, keep=5)
+    want = [whole.label(words) for words in whole.read(texts)]
+    assert [forgetful.label(words) for text in texts for words in forgetful.read([text])] == want
+    assert len(whole.letters) == len(whole.place) == len({w for t in texts for w in re.findall("[^\\W\\d_]+", (t or "").lower())})
+
+
 def test_path_is_the_best_of_all_paths():
     model = LanguageModel([(lang, k, 1) for k, lang in enumerate("abc")])
     rng = np.random.default_rng(4)
