@@ -5,7 +5,8 @@ one task, so a running count over a whole log, or over one very busy key,
 would run on one core. The operators here first sort the rows into slices,
 one per range partition, and store them. Windows then run within each slice,
 and a table with one row per slice carries the end of each slice into the
-next ones. No task holds more than a slice, whatever the groups look like.
+next ones. Slices have a bounded number of rows, and so does what a task puts
+in order, whatever the groups look like.
 
 All scans are exclusive: a row sees only the rows of its group that come
 strictly before it in the order.
@@ -29,6 +30,8 @@ HOWS = ("count", "sum", "max", "last")
 
 # monotonically_increasing_id holds the partition above this many bits and the row in it below.
 ROW_BITS = 33
+# A scan cuts what a partition holds into slices of at most 2 to this power rows, and gives a task about two.
+SLICE_BITS = 18
 
 
 def _slices(df: DataFrame, order_cols: Sequence[str], partitions: int | None) -> DataFrame:
@@ -107,11 +110,12 @@ def ordered_scan(
     for how, _, _ in scans:
         if how not in HOWS:
             raise ValueError(f"unknown scan {how!r}")
-    rows = _slices(df, [*group_cols, *order_cols], partitions)
+    rows = _slices(df, [*group_cols, *order_cols], partitions).withColumn("_slice", F.shiftright("_row", SLICE_BITS))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows.count() >> SLICE_BITS + 1)
     group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
     in_order = Window.partitionBy("_slice", *group_cols).orderBy("_row")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn("_first", F.row_number().over(in_order) == 1)
+    local = rows.repartition(tasks, "_slice", *group_cols).withColumn("_first", F.row_number().over(in_order) == 1)
     for how, value, out in scans:
         seen = F.lag(value).over(in_order) if how == "last" else _total(how, F.col(value) if value else F.lit(1)).over(before)
         local = local.withColumn(out, seen)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tallyfeed.operators import ordered
 from tallyfeed.operators.ordered import middle_value, ordered_scan, positions
 
 
@@ -54,6 +55,13 @@ def test_scan_with_hot_group_across_partitions(spark):
     check(spark, rows, 7)
 
 
+def test_a_long_partition_is_scanned_in_slices(spark, monkeypatch):
+    """One partition of 900 rows; windows see at most 16 of them at a time."""
+    monkeypatch.setattr(ordered, "SLICE_BITS", 4)
+    rng = random.Random(6)
+    check(spark, [(rng.choice(["hot", "hot", "hot", "a", None]), i, rng.choice([None, 1, 2, 9])) for i in range(900)], 1)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-9, 9))), min_size=1, max_size=60),
