@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from feeds import T0
@@ -111,7 +113,9 @@ def test_level_shift_equals_trying_all_cuts(spark):
 
 
 @pytest.mark.parametrize("least", [0.2, 0.5, 1.0])
-def test_similar_programs_equal_all_pairs(spark, least):
+@pytest.mark.parametrize("block", [4, 4096])
+def test_similar_programs_equal_all_pairs(spark, monkeypatch, least, block):
+    monkeypatch.setattr(similar, "BLOCK", block)
     rng = random.Random(2)
     profiles = {f"p{k:02}": {(1, int(20 * rng.random() ** 2), rng.randint(1, 2)) for _ in range(rng.choice([1, 3, 10, 35]))} for k in range(50)}
     profiles["copy"] = set(profiles["p03"])
@@ -124,3 +128,13 @@ def test_similar_programs_equal_all_pairs(spark, least):
             if a < b and len(both) / len(profiles[a] | profiles[b]) >= least:
                 want.append((a, b, len(both), len(both) / len(profiles[a] | profiles[b])))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def test_unlike_programs_are_not_paired_outside_a_task():
+    """Of 300 programs that all share one entry, only the two with nothing else leave the task that counts them."""
+    sizes = np.full(300, 9)
+    sizes[[7, 250]] = 1
+    row = pa.array([(sizes * 300 + np.arange(300)).tolist()])
+    batch = pa.RecordBatch.from_arrays([pa.array([0]), row, row], ["cell", "these", "those"])
+    found = [r for part in similar._count_shared(1, 300, 0.2)([batch]) for r in part.to_pylist()]
+    assert found == [{"a": 7, "b": 250, "shared": 1, "similarity": 1.0}]
