@@ -8,13 +8,14 @@ and a table with one row per slice carries the end of each slice into the
 next ones. Slices have a bounded number of rows, and so does what a task puts
 in order, whatever the groups look like.
 
-All scans are exclusive: a row sees only the rows of its group that come
-strictly before it in the order.
+All scans are exclusive: a row does not see itself, only the rows of its group
+that come strictly before it in the order or, for ``next``, after it.
 
 - ``count``: number of earlier rows.
 - ``sum``: sum of earlier values, nulls counting as 0.
 - ``max``: largest earlier non-null value, null if none.
 - ``last``: value of the immediately preceding row, null if none.
+- ``next``: value of the immediately following row, null if none.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfeed.config import new_work_dir
+from tallyfeed.config import new_work_dir, stored
 
-HOWS = ("count", "sum", "max", "last")
+HOWS = ("count", "sum", "max", "last", "next")
 
 # monotonically_increasing_id holds the partition above this many bits and the row in it below.
 ROW_BITS = 33
@@ -34,15 +35,23 @@ ROW_BITS = 33
 SLICE_BITS = 18
 
 
+def even_partitions(rows: DataFrame) -> int:
+    """Over how many partitions to deal stored ``rows``, so that what one of them holds does not grow with the table."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() >> SLICE_BITS + 1)
+
+
 def _slices(df: DataFrame, order_cols: Sequence[str], partitions: int | None) -> DataFrame:
     """``df`` stored in order, with ``_row`` (ascending) and ``_slice`` (the range partition).
 
     Range partitions come from a sample, so they are written once instead of
-    being drawn anew, perhaps differently, by every later step.
+    being drawn anew, perhaps differently, by every later step. Unless their number
+    is given, it follows from that of the rows, which are stored to be counted.
     """
-    sizes = [partitions] if partitions else []
+    if not partitions:
+        df = stored(df, "unsorted")
+        partitions = even_partitions(df)
     rows = (
-        df.repartitionByRange(*sizes, *order_cols)
+        df.repartitionByRange(partitions, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_row", F.monotonically_increasing_id())
     )
@@ -70,25 +79,34 @@ def _joined(how: str, earlier: Column, later: Column) -> Column:
 def _carries(rows: DataFrame, group: Column, scans: Sequence[tuple[str, str | None, str]]) -> DataFrame:
     """One row per slice: its first group (``_head``) and that group's aggregates over all earlier slices.
 
-    ``_on`` tells whether the first group began in an earlier slice.
+    ``_on`` tells whether the first group began in an earlier slice. ``_after`` is the
+    first group of the next slice, whose first values ``next`` scans take.
     """
-    ends = rows.groupBy("_slice").agg(F.min_by(group, "_row").alias("_head"), F.max_by(group, "_row").alias("_tail"))
-    in_tail = rows.join(F.broadcast(ends), "_slice").where(group.eqNullSafe(F.col("_tail")))
-    totals = in_tail.groupBy("_slice", "_head", "_tail").agg(
-        *(_total(how, F.col(value) if value else F.lit(1)).alias(f"_t_{out}") for how, value, out in scans)
+    firsts = [F.min_by(value, "_row").alias(f"_f_{out}") for how, value, out in scans if how == "next"]
+    # Aggregates of texts sort their rows, so they get only the two ends of each slice.
+    limits = rows.groupBy("_slice").agg(F.min("_row").alias("_from"), F.max("_row").alias("_to"))
+    ends = rows.join(F.broadcast(limits), "_slice").where("_row = _from OR _row = _to").groupBy("_slice").agg(
+        F.min_by(group, "_row").alias("_head"), F.max_by(group, "_row").alias("_tail"), *firsts
     )
+    in_tail = rows.join(F.broadcast(ends), "_slice").where(group.eqNullSafe(F.col("_tail")))
+    before = [scan for scan in scans if scan[0] != "next"]
+    totals = in_tail.groupBy("_slice").agg(
+        F.count(F.lit(1)), *(_total(how, F.col(value) if value else F.lit(1)).alias(f"_t_{out}") for how, value, out in before)
+    ).join(F.broadcast(ends), "_slice")
     # One row per slice from here on, so one task orders them all.
     order = Window.orderBy("_slice")
     linked = totals.withColumn("_on", F.col("_head").eqNullSafe(F.lag("_tail").over(order)))
     whole = F.col("_on") & F.col("_head").eqNullSafe(F.col("_tail"))
     linked = linked.withColumn("_stretch", F.sum(F.when(whole, 0).otherwise(1)).over(order))
     stretch = Window.partitionBy("_stretch").orderBy("_slice")
-    for how, _, out in scans:
+    for how, _, out in before:
         if how != "last":
             so_far = F.max(f"_t_{out}") if how == "max" else F.sum(f"_t_{out}")
             linked = linked.withColumn(f"_t_{out}", so_far.over(stretch))
     return linked.select(
-        "_slice", "_head", "_on", *(F.lag(f"_t_{out}").over(order).alias(f"_c_{out}") for _, _, out in scans)
+        "_slice", "_head", "_on", F.lead("_head").over(order).alias("_after"),
+        *(F.lag(f"_t_{out}").over(order).alias(f"_c_{out}") for _, _, out in before),
+        *(F.lead(f"_f_{out}").over(order).alias(f"_c_{out}") for how, _, out in scans if how == "next"),
     )
 
 
@@ -104,20 +122,21 @@ def ordered_scan(
     Values keep their type. Rows with equal group and order values are scanned
     in an arbitrary order, so callers make the order unique within a group.
     The sorted rows are written below the session's work folder, which cuts the
-    lineage; ``partitions`` sets into how many slices (by default Spark's
-    number of shuffle partitions).
+    lineage; ``partitions`` sets over how many partitions (by default as many as
+    ``even_partitions`` finds).
     """
     for how, _, _ in scans:
         if how not in HOWS:
             raise ValueError(f"unknown scan {how!r}")
     rows = _slices(df, [*group_cols, *order_cols], partitions).withColumn("_slice", F.shiftright("_row", SLICE_BITS))
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows.count() >> SLICE_BITS + 1)
     group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
     in_order = Window.partitionBy("_slice", *group_cols).orderBy("_row")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.repartition(tasks, "_slice", *group_cols).withColumn("_first", F.row_number().over(in_order) == 1)
+    beside = {"last": F.lag, "next": F.lead}
+    local = rows.repartition(even_partitions(rows), "_slice", *group_cols)
+    local = local.select("*", *(f(F.lit(1)).over(in_order).isNull().alias(f"_no_{how}") for how, f in beside.items()))
     for how, value, out in scans:
-        seen = F.lag(value).over(in_order) if how == "last" else _total(how, F.col(value) if value else F.lit(1)).over(before)
+        seen = beside[how](value).over(in_order) if how in beside else _total(how, F.col(value) if value else F.lit(1)).over(before)
         local = local.withColumn(out, seen)
     joined = local.join(F.broadcast(_carries(rows, group, scans)), "_slice")
     carried = F.col("_on") & group.eqNullSafe(F.col("_head"))
@@ -125,7 +144,9 @@ def ordered_scan(
     def result(how: str, out: str) -> Column:
         here, earlier = F.col(out), F.col(f"_c_{out}")
         if how == "last":
-            return F.when(carried & F.col("_first"), earlier).otherwise(here)
+            return F.when(carried & F.col("_no_last"), earlier).otherwise(here)
+        if how == "next":
+            return F.when(F.col("_no_next") & group.eqNullSafe(F.col("_after")), earlier).otherwise(here)
         return _joined(how, F.when(carried, earlier), here)
 
     return joined.select(*df.columns, *(result(how, out).alias(out) for how, _, out in scans))

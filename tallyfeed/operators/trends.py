@@ -7,9 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.config import stored
 from tallyfeed.functions.calendar import MICROS_PER_DAY, utc_day
 from tallyfeed.operators.keyed import KEY
-from tallyfeed.operators.ordered import ordered_scan
+from tallyfeed.operators.ordered import even_partitions, ordered_scan
 from tallyfeed.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -18,19 +19,20 @@ ship_with_tasks(__name__)
 def totals_over_time(rows: DataFrame) -> DataFrame:
     """Each program's total after every change: program, seq, total and until_seq, the seq of its next change.
 
-    ``rows`` (program, season, episode, rating, seq) are applied in order of ``seq``, one
-    per message; a key's rating replaces the one before it, and null counts as 0. To
-    look up the total at some moment, take the row with ``seq <= moment`` and
-    ``until_seq`` above it or null.
+    ``rows`` (program, season, episode, rating, seq) are applied in order of ``seq``;
+    a key's rating replaces the one before it, and null counts as 0. Copies of a row
+    follow it and change nothing. To look up the total at some moment, take the row
+    with ``seq <= moment`` and ``until_seq`` above it or null.
     """
-    replaced = ordered_scan(rows.select(*KEY, "rating", "seq"), ["seq"], [("last", "rating", "_before")], KEY)
+    rows = stored(rows.select(*KEY, "rating", "seq"), "ratings")
+    partitions = even_partitions(rows)
+    replaced = ordered_scan(rows, ["seq"], [("last", "rating", "_before")], KEY, partitions)
     points = lambda name: F.coalesce(F.col(name).cast("long"), F.lit(0))
-    changes = replaced.groupBy("program", "seq").agg(F.sum(points("rating") - points("_before")).alias("_change")).where("_change <> 0")
-    # Backwards, one scan gives both the next change and what all later ones add to the last total.
-    latest_first = changes.withColumn("_back", -F.col("seq"))
-    scanned = ordered_scan(latest_first, ["_back"], [("sum", "_change", "_later"), ("last", "seq", "until_seq")], ["program"])
-    last = scanned.groupBy("program").agg(F.sum("_change").alias("_last"))
-    return scanned.join(last, "program").select("program", "seq", (F.col("_last") - F.col("_later")).alias("total"), "until_seq")
+    changed = replaced.select("program", "seq", (points("rating") - points("_before")).alias("_change")).where("_change <> 0")
+    # Nearly every row has a seq of its own, so rows are dealt out before they are added up.
+    changes = changed.repartition(partitions, "program", "seq").groupBy("program", "seq").agg(F.sum("_change").alias("_change")).where("_change <> 0")
+    scanned = ordered_scan(changes, ["seq"], [("sum", "_change", "_earlier"), ("next", "seq", "until_seq")], ["program"], partitions)
+    return scanned.select("program", "seq", (F.coalesce("_earlier", F.lit(0)) + F.col("_change")).alias("total"), "until_seq")
 
 
 def recent_form(records: DataFrame, half_life_days: float = 7.0) -> DataFrame:

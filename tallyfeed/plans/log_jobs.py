@@ -88,7 +88,7 @@ def misspelt_program_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_totals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's total after every change of it, from the stored table through the whole log."""
-    rows = common.snapshot_rows(spark, data_dir).unionByName(common.distinct_records(spark, data_dir), allowMissingColumns=True)
+    rows = common.snapshot_rows(spark, data_dir).unionByName(common.records(spark, data_dir), allowMissingColumns=True)
     return trends.totals_over_time(rows)
 
 

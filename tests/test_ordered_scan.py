@@ -11,7 +11,7 @@ from tallyfeed.operators import ordered
 from tallyfeed.operators.ordered import middle_value, ordered_scan, positions
 
 
-def brute(rows, hows):
+def brute(rows):
     """Exclusive scans per group in order, computed row by row."""
     df = pd.DataFrame(rows, columns=["g", "o", "v"]).sort_values(["g", "o"], na_position="first")
     out = {}
@@ -25,20 +25,23 @@ def brute(rows, hows):
                 "max": float(max(vals)) if vals else None,
                 "last": (None if (not seen or seen[-1] is None or pd.isna(seen[-1])) else float(seen[-1])),
             }
-            out[int(r["o"])] = {h: res[h] for h in hows}
+            out[int(r["o"])] = res
+            if seen:
+                out[previous]["next"] = None if pd.isna(r["v"]) else float(r["v"])
+            res["next"], previous = None, int(r["o"])
             seen.append(r["v"])
     return out
 
 
 def check(spark, rows, partitions):
-    hows = ["count", "sum", "max", "last"]
+    hows = ["count", "sum", "max", "last", "next"]
     df = spark.createDataFrame(rows, "g STRING, o BIGINT, v BIGINT")
     got = ordered_scan(df, ["o"], [(h, None if h == "count" else "v", h) for h in hows], ["g"], partitions)
-    want = brute(rows, hows)
+    want = brute(rows)
     for r in got.collect():
         w = want[r["o"]]
         assert r["count"] == w["count"]
-        for h in ("sum", "max", "last"):
+        for h in ("sum", "max", "last", "next"):
             if w[h] is None:
                 assert r[h] is None or (h == "sum" and r[h] == 0.0), (h, r, w)
             else:
@@ -62,6 +65,12 @@ def test_a_long_partition_is_scanned_in_slices(spark, monkeypatch):
     check(spark, [(rng.choice(["hot", "hot", "hot", "a", None]), i, rng.choice([None, 1, 2, 9])) for i in range(900)], 1)
 
 
+def test_partitions_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_BITS", 6)
+    longest = lambda n: ordered._slices(spark.range(n), ["id"], None).groupBy("_slice").count().agg({"count": "max"}).first()[0]
+    assert max(longest(4_000), longest(16_000)) < 400
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-9, 9))), min_size=1, max_size=60),

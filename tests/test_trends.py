@@ -83,6 +83,13 @@ def test_totals_at_any_moment(spark):
             assert sum(latest.values()) == (total[0] if total else 0) and len(total) <= 1
 
 
+def test_totals_with_copies_of_rows(spark):
+    """Rows that come twice change a total once."""
+    rows = [("x", 1, 1, 5, 0), ("x", 1, 1, 7, 1), ("x", 1, 2, None, 2), ("x", 1, 2, 4, 3), ("y", 1, 1, 2, 4), ("x", 1, 1, 1, 5)]
+    got = trends.totals_over_time(spark.createDataFrame(rows + rows[1:], "program string, season int, episode int, rating int, seq long"))
+    assert sorted(map(tuple, got.collect()), key=str) == [("x", 0, 5, 1), ("x", 1, 7, 3), ("x", 3, 11, 5), ("x", 5, 5, None), ("y", 4, 2, None)]
+
+
 def test_form_over_decades(spark):
     """A message with a date far from the others neither spoils nor outweighs them."""
     days = [dt.datetime(1971, 5, 1, 3), dt.datetime(2026, 1, 1, 12), dt.datetime(2026, 1, 8, 12), dt.datetime(2026, 1, 8, 13)]
