@@ -14,6 +14,7 @@ score can be held against.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -37,6 +38,10 @@ FINENESS = 1 << 16
 VECTORS = "row long, sums binary"
 #: Numbers per token and use; one more column of the tables marks padding or sums weights.
 WIDTH = 15
+#: Powers of 2 are found faster than those of e, which they are for numbers times this.
+BITS = np.float32(np.log2(np.e))
+#: Windows worked on at once, so that what is known of them stays in the processor's cache.
+BLOCK = 32
 TOKENS = 49_408
 END, PAD = TOKENS - 1, TOKENS
 #: Words kept longer than this between flushes would fill a task's memory.
@@ -68,11 +73,16 @@ def _distance() -> np.ndarray:
 
 def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``ids`` in order, and where each of ``ids`` stands among them."""
-    place = np.zeros(TOKENS + 1, "i4")
-    place[ids] = 1
-    tokens = np.flatnonzero(place)
+    found, place = np.zeros(TOKENS + 1, bool), np.empty(TOKENS + 1, "i8")
+    found[ids] = True
+    tokens = np.flatnonzero(found)
     place[tokens] = np.arange(len(tokens))
-    return tokens, place[ids]
+    return tokens, place.take(ids)
+
+
+def _bound(table: np.ndarray, most: float = 60) -> np.ndarray:
+    """``table`` with no number above ``most``, changed in place."""
+    return np.minimum(table, np.float32(most), out=table) if table.max(initial=0) > most else table
 
 
 def neighbour_counts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +94,13 @@ def neighbour_counts(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, sides.reshape(-1, 2 * BUCKETS)
 
 
+def token_counts(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each token stands in the texts whose neighbour ``counts`` these are: as often as another, or their begin, stands before it."""
+    found = np.zeros(TOKENS + 1)
+    found[tokens] = counts[:, :BUCKETS].sum(axis=1)
+    return found[:TOKENS]
+
+
 def grouped(tokens: np.ndarray, counts: np.ndarray, rounds: int = 8) -> np.ndarray:
     """A class for each token, by k-means over the ``counts`` of its neighbours."""
     sides = np.zeros((TOKENS + 1, 2 * BUCKETS), "f4")
@@ -124,58 +141,95 @@ class Fitting:
         self.distance = np.maximum(_distance(), 0)
         self.ahead = np.where(_distance() < 0, np.float32(-1e9), np.float32(0))
 
-    def learn(self, xs: np.ndarray, ys: np.ndarray, rate: float) -> None:
-        p, d, context = self.p, WIDTH, WINDOW - STEP
+    def slopes(self, xs: np.ndarray, ys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The tokens of windows ``xs``, and how the mean loss over the targets ``ys`` grows with each parameter.
+
+        Of the embeddings, only those of these tokens have a slope. What follows from a
+        token alone is worked out once for each of them, and then taken for every place.
+        """
+        p, d, w, context = self.p, WIDTH, WIDTH + 1, WINDOW - STEP
         rows = lambda a: a.reshape(-1, a.shape[-1])
         tokens, at = _numbered(xs)
-        e = p["embed"].take(xs, 0)
-        last = np.ascontiguousarray(e[:, context:])
-        # One more column masks padding in the keys and sums the weights in the values.
-        q, k, v = (np.ones((*a.shape[:2], d + 1), "f4") for a in (last, e, e))
-        q[:, :, :d], k[:, :, :d], v[:, :, :d] = ((rows(a) @ p[n]).reshape(a.shape) for a, n in ((last, "query"), (e, "key"), (e, "value")))
-        k[:, :, d] = np.where(xs == PAD, np.float32(-1e9), np.float32(0))
-        weight = q @ k.transpose(0, 2, 1)
-        weight += p["near"][self.distance] + self.ahead
-        np.minimum(weight, 60, out=weight)
-        np.exp(weight, out=weight)
-        seen = weight @ v
-        total = seen[:, :, d:] + np.float32(1e-30)
-        seen = seen[:, :, :d] / total
-        hidden = np.maximum(seen + (rows(last) @ p["own"]).reshape(last.shape), 0)
-        guess = rows(hidden) @ p["out"]
-        guess += p["bias"]
-        np.minimum(guess, 60, out=guess)
-        np.exp(guess, out=guess)
-        real = (ys != PAD).ravel()
-        scale = real / np.float32(max(1, real.sum()))
-        guess *= (scale / (guess @ np.ones(CLASSES, "f4")))[:, None]
-        guess[np.arange(len(guess)), self.classes[ys.ravel()]] -= scale
-
-        d_mixed = (guess @ p["out"].T).reshape(hidden.shape) * (hidden > 0)
-        d_seen = np.empty_like(q)
-        # Padding sees nothing and has no slope; its total would overflow here.
-        np.divide(d_mixed, np.maximum(total, np.float32(1e-20)), out=d_seen[:, :, :d])
-        d_seen[:, :, d] = -(d_seen[:, :, :d] * seen).sum(axis=2)
-        d_v = weight.transpose(0, 2, 1) @ d_seen[:, :, :d]
-        weight *= d_seen @ v.transpose(0, 2, 1)
-        d_q, d_k = weight @ k[:, :, :d], weight.transpose(0, 2, 1) @ q[:, :, :d]
-        d_e = (rows(d_k) @ p["key"].T + rows(d_v) @ p["value"].T).reshape(e.shape)
-        d_e[:, context:] += (rows(d_q) @ p["query"].T + rows(d_mixed) @ p["own"].T).reshape(last.shape)
-        slope = {
-            "embed": np.stack([np.bincount(at.ravel(), g, len(tokens)) for g in rows(d_e).T], axis=1),
-            "query": rows(last).T @ rows(d_q), "key": rows(e).T @ rows(d_k), "value": rows(e).T @ rows(d_v), "own": rows(last).T @ rows(d_mixed),
-            "near": np.bincount(self.distance.ravel(), weight.sum(axis=0).ravel(), WINDOW),
-            "out": rows(hidden).T @ guess, "bias": guess.sum(axis=0),
+        embed = p["embed"].take(tokens, 0)
+        # Keys, values and embeddings of inputs; queries, own parts and embeddings of the scored ones. One
+        # more column of each masks padding in the keys, and sums the weights in the values.
+        given, asked = np.zeros((2, len(tokens), 3 * w), "f4")
+        back = np.zeros((2, 2 * w, w), "f4")
+        for k, (table, names) in enumerate(((given, ("key", "value")), (asked, ("query", "own")))):
+            for a, name in zip((0, w), names):
+                table[:, a : a + d] = embed @ p[name]
+                back[k, a : a + d, :d] = p[name].T
+            table[:, 2 * w : 2 * w + d] = embed
+        given[:, d], given[:, w + d], asked[:, d] = np.where(tokens == PAD, -1e9, 0), 1, 1
+        near = p["near"][self.distance] + self.ahead
+        guessing = np.concatenate([p["out"], p["bias"][None]])
+        guessed, ones = np.ascontiguousarray(guessing.T), np.ones(CLASSES, "f4")
+        classes, scale = self.classes.take(ys), (ys != PAD) / np.float32(max(1, (ys != PAD).sum()))
+
+        d_embed = np.empty((*xs.shape, w), "f4")
+        d_given, d_asked = np.zeros((2, w, 2 * w), "f4")
+        d_near, d_guessing = np.zeros_like(near), np.zeros_like(guessing)
+        for block in (slice(a, a + BLOCK) for a in range(0, len(xs), BLOCK)):
+            inputs, scored = given.take(at[block], 0), asked.take(at[block, context:], 0)
+            q, k, v = scored[:, :, :w], inputs[:, :, :w], inputs[:, :, w : 2 * w]
+            weight = q @ k.transpose(0, 2, 1)
+            weight += near
+            np.exp(_bound(weight), out=weight)
+            seen = weight @ v
+            # Padding sees nothing, so that its total is 0.
+            share = 1 / np.maximum(seen[:, :, d:], np.float32(1e-20))
+            seen *= share
+            hidden = seen + scored[:, :, w : 2 * w]
+            np.maximum(hidden, 0, out=hidden)
+
+            guess = _bound(rows(hidden) @ guessing)
+            guess *= BITS
+            np.exp2(guess, out=guess)
+            total = guess @ ones
+            guess.ravel()[np.arange(0, guess.size, CLASSES) + classes[block].ravel()] -= total
+            part = (scale[block].ravel() / total)[:, None]
+            d_guessing += (rows(hidden) * part).T @ guess
+            d_hidden = guess @ guessed
+            d_hidden *= part
+            d_hidden *= rows(hidden) > 0
+            d_hidden[:, d] = 0
+
+            d_hidden = d_hidden.reshape(hidden.shape)
+            d_seen = d_hidden * share
+            rows(d_seen)[:, d] = -(rows(d_seen * seen) @ ones[:w])
+            d_inputs, d_scored = np.empty((*weight.shape[::2], 2 * w), "f4"), np.empty((*weight.shape[:2], 2 * w), "f4")
+            np.matmul(weight.transpose(0, 2, 1), d_seen, out=d_inputs[:, :, w:])
+            weight *= d_seen @ v.transpose(0, 2, 1)
+            np.matmul(weight.transpose(0, 2, 1), q, out=d_inputs[:, :, :w])
+            np.matmul(weight, k, out=d_scored[:, :, :w])
+            d_scored[:, :, w:] = d_hidden
+            d_near += weight.sum(axis=0)
+            d_given += rows(inputs)[:, 2 * w :].T @ rows(d_inputs)
+            d_asked += rows(scored)[:, 2 * w :].T @ rows(d_scored)
+            np.matmul(rows(d_inputs), back[0], out=rows(d_embed[block]))
+            d_embed[block, context:] += (rows(d_scored) @ back[1]).reshape(hidden.shape)
+
+        at = at.ravel()
+        return tokens, {
+            "embed": np.stack([np.bincount(at, g, len(tokens)) for g in rows(d_embed)[:, :d].T.astype("f8", order="C")], axis=1).astype("f4"),
+            "query": d_asked[:d, :d], "key": d_given[:d, :d], "value": d_given[:d, w : w + d], "own": d_asked[:d, w : w + d],
+            "near": np.bincount(self.distance.ravel(), d_near.ravel(), WINDOW),
+            "out": d_guessing[:d], "bias": d_guessing[d],
         }
+
+    def learn(self, xs: np.ndarray, ys: np.ndarray, rate: float) -> None:
+        tokens, slope = self.slopes(xs, ys)
         self.turn += 1
-        step = rate * np.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn)
+        step = rate * math.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn)
         for name, g in slope.items():
-            own = tokens if name == "embed" else slice(None)
-            mean, square = (m[own] for m in self.moments[name])
-            mean = mean + 0.1 * (g - mean)
-            square = square + 0.01 * (g * g - square)
-            self.moments[name][0][own], self.moments[name][1][own] = mean, square
-            p[name][own] -= (step * mean / (np.sqrt(square) + 1e-8)).astype("f4")
+            whole = *self.moments[name], self.p[name]
+            mean, square, now = changed = [a.take(tokens, 0) for a in whole] if name == "embed" else whole
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            now -= step * mean / (np.sqrt(square) + 1e-8)
+            if name == "embed":
+                for a, b in zip(whole, changed):
+                    a[tokens] = b
 
 
 def fit(x: np.ndarray, y: np.ndarray, classes: np.ndarray, epochs: int = 3, batch: int = 64, rate: float = 0.01, seed: int = 1) -> dict[str, np.ndarray]:
@@ -196,47 +250,45 @@ def _bounded(table: np.ndarray, most: float) -> np.ndarray:
 
 
 class AttentionModel:
-    """The fitted layer as one table per use of a token, ready for scoring."""
+    """The fitted layer as tables of what each token gives and asks for, ready for scoring."""
 
     def __init__(self, p: dict[str, np.ndarray], classes: np.ndarray, counts: np.ndarray):
         """``counts``: how often each token stands in all training texts."""
-        column = lambda table, mark: np.concatenate([table, np.full((len(table), 1), mark)], axis=1).astype("f4")
-        self.query = column(_bounded(p["embed"] @ p["query"], 6), 1)
-        self.key = column(_bounded(p["embed"] @ p["key"], 6), 0)
-        self.key[PAD] = [0] * WIDTH + [-1e9]
-        self.value = column(_bounded(p["embed"] @ p["value"], 6), 1)
-        self.own = column(_bounded(p["embed"] @ p["own"], 6), 0)
-        self.out = np.concatenate([_bounded(p["out"].T, 5).T, np.clip(p["bias"], -20, 20)[None]]).astype("f4")
+        use = lambda name, mark: np.concatenate([_bounded(p["embed"] @ p[name], 6), np.full((TOKENS + 1, 1), mark)], axis=1)
+        key = use("key", 0)
+        key[PAD] = [0] * WIDTH + [-1e9]
+        #: Key and value of each token, and its query and own part.
+        self.given = np.concatenate([key, use("value", 1)], axis=1).astype("f4")
+        self.asked = np.concatenate([use("query", 1), use("own", 0)], axis=1).astype("f4")
+        self.out = np.concatenate([_bounded(p["out"].T, 5).T, np.clip(p["bias"], -20, 20)[None]]).astype("f4") * BITS
         distance = _distance()
         self.near = np.where(distance < 0, -1e9, np.clip(p["near"], -20, 20)[np.maximum(distance, 0)]).astype("f4")
-        self.classes = classes.astype("i4")
+        self.classes = classes.astype("i8")
         counts = counts + 0.5
-        self.within = np.log(counts / np.bincount(classes[:TOKENS], counts, CLASSES)[classes[:TOKENS]])
+        self.within = np.log2(counts / np.bincount(classes[:TOKENS], counts, CLASSES)[classes[:TOKENS]])
         self.within = np.append(self.within, 0)
 
-    def score(self, texts: list[np.ndarray], windows: int = 32) -> np.ndarray:
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text with its end."""
         x, y, owner = text_windows(texts)
-        total = np.zeros(len(texts))
-        for at in range(0, len(x), windows):
-            xs, ys = x[at : at + windows], y[at : at + windows]
-            last = xs[:, WINDOW - STEP :]
-            weight = self.query.take(last, 0) @ self.key.take(xs, 0).transpose(0, 2, 1)
+        w, ones, found = WIDTH + 1, np.ones(CLASSES, "f4"), np.empty(y.shape)
+        for block in (slice(a, a + BLOCK) for a in range(0, len(x), BLOCK)):
+            given, asked = self.given.take(x[block], 0), self.asked.take(x[block, WINDOW - STEP :], 0)
+            weight = asked[:, :, :w] @ given[:, :, :w].transpose(0, 2, 1)
             weight += self.near
             np.exp(weight, out=weight)
-            hidden = weight @ self.value.take(xs, 0)
+            hidden = weight @ given[:, :, w:]
             # A place that is padding itself sees nothing; its score is not used.
             hidden /= hidden[:, :, -1:] + np.float32(1e-30)
-            hidden += self.own.take(last, 0)
+            hidden += asked[:, :, w:]
             np.maximum(hidden, 0, out=hidden)
             hidden[:, :, -1] = 1
-            guess = hidden.reshape(-1, WIDTH + 1) @ self.out
-            chosen = guess[np.arange(len(guess)), self.classes[ys.ravel()]]
-            np.exp(guess, out=guess)
-            found = chosen - np.log(guess.sum(axis=1)) + self.within[ys.ravel()]
-            found = np.where(ys == PAD, 0, found.reshape(ys.shape)).sum(axis=1)
-            total += np.bincount(owner[at : at + windows], found, len(texts))
-        return total / np.log(10)
+            guess = hidden.reshape(-1, w) @ self.out
+            chosen = guess.take(np.arange(0, guess.size, CLASSES) + self.classes.take(y[block].ravel()))
+            np.exp2(guess, out=guess)
+            found[block] = (chosen - np.log2(guess @ ones)).reshape(-1, STEP)
+        found += self.within.take(y)
+        return np.bincount(owner, np.where(y == PAD, 0, found).sum(axis=1), len(texts)) * np.log10(2)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -269,24 +321,6 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
     return words.where(level >= F.lit(lowest))
 
 
-def count_subwords(words: DataFrame, tokenizer_dir: str | None = None) -> np.ndarray:
-    """How often each token stands in the texts whose ``words`` (word, n) were counted. Each word is tokenized once."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, total = piece_ids(tokenizer_dir), np.zeros(TOKENS)
-        for batch in batches:
-            ids = [np.frombuffer(pieces[w], "<u4") if w else [END] for w in batch.column("word").to_pylist()]
-            total += np.bincount(np.concatenate(ids).astype("i8"), np.repeat(batch.column("n").to_numpy(), list(map(len, ids))), TOKENS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype("i8"))], ["token", "n"])
-
-    rows = words.select("word", "n").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(TOKENS)
-    for token, n in rows:
-        counts[token] = n
-    return counts
-
-
 def text_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` (text, ...) with the token ids of each text, in 16 bits each, dealt evenly to ``SLICES`` slices."""
 
@@ -388,13 +422,14 @@ def fit_round(texts: DataFrame, p: dict[str, np.ndarray], classes: np.ndarray, r
     return out | {k: part.reshape(p[k].shape) for k, part in zip(others, np.split(mean[rows > TOKENS].ravel(), cuts))}
 
 
-def learn_attention(texts: DataFrame, words: DataFrame, epochs: int = 1, rate: float = 0.01, tokenizer_dir: str | None = None) -> AttentionModel:
-    """A model of all ``texts`` (ids, slice), whose ``words`` were counted; the layer goes ``epochs`` times through every text."""
-    classes = grouped(*count_neighbours(texts))
+def learn_attention(texts: DataFrame, epochs: int = 1, rate: float = 0.01) -> AttentionModel:
+    """A model of all ``texts`` (ids, slice); the layer goes ``epochs`` times through every text."""
+    neighbours = count_neighbours(texts)
+    classes = grouped(*neighbours)
     p, rounds = first_parameters(), epochs * SLICES
     for turn in range(rounds):
         p = fit_round(texts.where(F.col("slice") == turn % SLICES), p, classes, rate * (1 - turn / rounds))
-    return AttentionModel(p, classes, count_subwords(words, tokenizer_dir))
+    return AttentionModel(p, classes, token_counts(*neighbours))
 
 
 def score_texts(docs: DataFrame, training: Column, epochs: int = 1, common: int = 250_000, tokenizer_dir: str | None = None) -> DataFrame:
@@ -413,7 +448,7 @@ def score_texts(docs: DataFrame, training: Column, epochs: int = 1, common: int
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # Texts are stored with their ids, so that each is tokenized once for learning and scoring.
     texts = stored(text_ids(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learned")), tokenizer_dir), "text-ids")
-    model = learn_attention(texts.where("learned"), counts, epochs, tokenizer_dir=tokenizer_dir)
+    model = learn_attention(texts.where("learned"), epochs)
     most = most_frequent(counts, common).toArrow()
     logs = np.log10(most.column("n").to_numpy() + 1.0)
     context = docs.sparkSession.sparkContext

@@ -43,6 +43,55 @@ def test_every_token_is_scored_once():
             assert (row[scores.WINDOW - scores.STEP :][targets == scores.PAD] == scores.PAD).all()
 
 
+def plain_losses(p: dict[str, np.ndarray], classes: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[float]:
+    """What each target's class costs, one place after the other."""
+    losses, context = [], scores.WINDOW - scores.STEP
+    for inputs, targets in zip(x, y):
+        e = p["embed"][inputs]
+        for i, target in enumerate(targets, context):
+            if target != scores.PAD:
+                seen = [j for j in range(i + 1) if inputs[j] != scores.PAD]
+                weight = np.exp([e[i] @ p["query"] @ (e[j] @ p["key"]) + p["near"][i - j] for j in seen])
+                hidden = np.maximum(weight @ e[seen] @ p["value"] / weight.sum() + e[i] @ p["own"], 0)
+                guess = hidden @ p["out"] + p["bias"]
+                losses.append(np.log(np.exp(guess).sum()) - guess[classes[target]])
+    return losses
+
+
+def test_slopes_equal_small_differences():
+    rng = np.random.default_rng(5)
+    x, y, _ = scores.text_windows([rng.integers(30, size=n) for n in (3, 800, 20)])
+    assert len(x) > scores.BLOCK
+    classes = rng.integers(scores.CLASSES, size=scores.TOKENS + 1)
+    start = scores.first_parameters()
+    start["near"] += rng.normal(size=scores.WINDOW).astype("f4")
+    tokens, slopes = scores.Fitting(start, classes).slopes(x, y)
+    assert tokens.tolist() == [*range(30), scores.END, scores.PAD]
+    plain = {k: a.astype("f8") for k, a in start.items()}
+    for name, slope in slopes.items():
+        row = 7 if name == "embed" else 1
+        at = (row,) if slope.ndim == 1 else (row, 3)
+        means = []
+        for change in (1e-4, -1e-4):
+            plain[name][at] += change
+            means.append(np.mean(plain_losses(plain, classes, x, y)))
+            plain[name][at] -= change
+        assert slope[at] == pytest.approx((means[0] - means[1]) / 2e-4, rel=1e-3, abs=1e-6), name
+
+
+def test_score_equals_a_plain_loop():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(30, size=n) for n in (0, 3, 60)]
+    classes, counts = rng.integers(scores.CLASSES, size=scores.TOKENS + 1), rng.integers(9, size=scores.TOKENS)
+    p = scores.first_parameters()
+    share = (counts + 0.5) / np.bincount(classes[:-1], counts + 0.5)[classes[:-1]]
+    want = []
+    for text in texts:
+        x, y, _ = scores.text_windows([text])
+        want.append((np.log(share[[*text, scores.END]]).sum() - sum(plain_losses(p, classes, x, y))) / np.log(10))
+    assert scores.AttentionModel(p, classes, counts).score(texts) == pytest.approx(want, rel=1e-5)
+
+
 def test_layer_learns_from_context():
     """Texts alternate between two halves of 200 tokens and keep to an even or odd step that only their context tells."""
     rng = np.random.default_rng(0)
@@ -80,6 +129,9 @@ def test_every_training_text_counts(spark):
     # Padding differs in nothing but how often it stands beside itself.
     assert (counts[tokens != scores.PAD] == want[real]).all()
 
+    in_texts = np.bincount([i for t in texts for i in [*np.frombuffer(pieces.text(t.encode()), "<u4"), scores.END]], minlength=scores.TOKENS)
+    assert scores.token_counts(tokens, counts).tolist() == in_texts.tolist()
+
     start, classes = scores.first_parameters(), scores.grouped(tokens, counts)
     fitted = scores.fit_round(ids, start, classes, 0.01)
     assert [k for k in tokens if k != scores.PAD and (fitted["embed"][k] == start["embed"][k]).all()] == []
