@@ -250,45 +250,43 @@ def _bounded(table: np.ndarray, most: float) -> np.ndarray:
 
 
 class AttentionModel:
-    """The fitted layer as tables of what each token gives and asks for, ready for scoring."""
+    """The fitted layer as one table per use of a token, ready for scoring."""
 
     def __init__(self, p: dict[str, np.ndarray], classes: np.ndarray, counts: np.ndarray):
         """``counts``: how often each token stands in all training texts."""
-        use = lambda name, mark: np.concatenate([_bounded(p["embed"] @ p[name], 6), np.full((TOKENS + 1, 1), mark)], axis=1)
-        key = use("key", 0)
-        key[PAD] = [0] * WIDTH + [-1e9]
-        #: Key and value of each token, and its query and own part.
-        self.given = np.concatenate([key, use("value", 1)], axis=1).astype("f4")
-        self.asked = np.concatenate([use("query", 1), use("own", 0)], axis=1).astype("f4")
-        self.out = np.concatenate([_bounded(p["out"].T, 5).T, np.clip(p["bias"], -20, 20)[None]]).astype("f4") * BITS
+        use = lambda name, mark: np.concatenate([_bounded(p["embed"] @ p[name], 6), np.full((TOKENS + 1, 1), mark)], axis=1).astype("f4")
+        self.query, self.key, self.value, self.own = use("query", 1), use("key", 0), use("value", 1), use("own", 0)
+        self.key[PAD] = [0] * WIDTH + [-1e9]
+        self.out = np.concatenate([_bounded(p["out"].T, 5).T, np.clip(p["bias"], -20, 20)[None]]).astype("f4")
         distance = _distance()
         self.near = np.where(distance < 0, -1e9, np.clip(p["near"], -20, 20)[np.maximum(distance, 0)]).astype("f4")
         self.classes = classes.astype("i8")
         counts = counts + 0.5
-        self.within = np.log2(counts / np.bincount(classes[:TOKENS], counts, CLASSES)[classes[:TOKENS]])
+        self.within = np.log(counts / np.bincount(classes[:TOKENS], counts, CLASSES)[classes[:TOKENS]])
         self.within = np.append(self.within, 0)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text with its end."""
         x, y, owner = text_windows(texts)
-        w, ones, found = WIDTH + 1, np.ones(CLASSES, "f4"), np.empty(y.shape)
+        ones, found = np.ones(CLASSES, "f4"), np.empty(y.shape)
         for block in (slice(a, a + BLOCK) for a in range(0, len(x), BLOCK)):
-            given, asked = self.given.take(x[block], 0), self.asked.take(x[block, WINDOW - STEP :], 0)
-            weight = asked[:, :, :w] @ given[:, :, :w].transpose(0, 2, 1)
+            xs, last = x[block], x[block, WINDOW - STEP :]
+            weight = self.query.take(last, 0) @ self.key.take(xs, 0).transpose(0, 2, 1)
             weight += self.near
             np.exp(weight, out=weight)
-            hidden = weight @ given[:, :, w:]
+            hidden = weight @ self.value.take(xs, 0)
             # A place that is padding itself sees nothing; its score is not used.
             hidden /= hidden[:, :, -1:] + np.float32(1e-30)
-            hidden += asked[:, :, w:]
+            hidden += self.own.take(last, 0)
             np.maximum(hidden, 0, out=hidden)
             hidden[:, :, -1] = 1
-            guess = hidden.reshape(-1, w) @ self.out
+            guess = hidden.reshape(-1, WIDTH + 1) @ self.out
             chosen = guess.take(np.arange(0, guess.size, CLASSES) + self.classes.take(y[block].ravel()))
+            guess *= BITS
             np.exp2(guess, out=guess)
-            found[block] = (chosen - np.log2(guess @ ones)).reshape(-1, STEP)
+            found[block] = (chosen - np.log(guess @ ones)).reshape(-1, STEP)
         found += self.within.take(y)
-        return np.bincount(owner, np.where(y == PAD, 0, found).sum(axis=1), len(texts)) * np.log10(2)
+        return np.bincount(owner, np.where(y == PAD, 0, found).sum(axis=1), len(texts)) / np.log(10)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
